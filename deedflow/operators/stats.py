@@ -168,11 +168,11 @@ def summary_stats(df: DataFrame, value: str, median_accuracy: int = DEFAULT_ACCU
 
 
 def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction",
-                       by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+                       by: Sequence[str] = (), weight: str | None = None, rollup: bool = False) -> DataFrame:
     """RMSE, MAE and R^2 = 1 - SSE/SST per group; R^2 is 0 when SST is 0.
 
     Rows with a NULL label or prediction are skipped. With ``weight`` every row counts
-    that many times. SST uses the moment form sum(w*y^2) - (sum(w*y))^2 / W so the
+    that many times; ``rollup`` adds an overall row with NULL group keys. SST uses the moment form sum(w*y^2) - (sum(w*y))^2 / W so the
     whole computation is one partially aggregated pass.
     """
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
@@ -185,7 +185,10 @@ def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "p
         F.sum(w * y).alias("_sy"),
         F.sum(w * y * y).alias("_syy"),
     ]
-    agg = base.groupBy(*by).agg(*aggs) if by else base.agg(*aggs)
+    if by:
+        agg = (base.rollup(*by) if rollup else base.groupBy(*by)).agg(*aggs)
+    else:
+        agg = base.agg(*aggs)
     ybar = F.col("_sy") / F.col("_w")
     # Moment form of SST: one pass, no join back to a group mean. An SST within
     # rounding of zero counts as a constant label.
