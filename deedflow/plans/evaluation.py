@@ -164,3 +164,22 @@ def cv_tree_without_leakage(spark: SparkSession, data_dir: str, parallelism: int
     for p in parts[1:]:
         per_fold = per_fold.unionByName(p)
     return summarize_folds(per_fold.checkpoint())
+
+
+def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tree models on shared folds and the network on the holdout, with RMSE gain over the tree."""
+    from deedflow.plans import network
+
+    trees_summary = summarize_folds(
+        fold_metrics(oof_predictions(spark, data_dir, "decision_tree"), "decision_tree")
+        .unionByName(fold_metrics(oof_predictions(spark, data_dir, "bagging"), "bagging"))
+        .unionByName(fold_metrics(oof_predictions(spark, data_dir, "gradient_boosting"), "gradient_boosting")))
+    net = network.mlp_holdout_metrics(spark, data_dir).select(
+        "model_name", F.col("rmse").alias("avg_rmse"), F.lit(None).cast("double").alias("std_rmse"),
+        F.col("mae").alias("avg_mae"), F.lit(None).cast("double").alias("std_mae"),
+        F.col("r2").alias("avg_r2"), F.lit(None).cast("double").alias("std_r2"))
+    allm = trees_summary.unionByName(net)
+    base = allm.where(F.col("model_name") == "decision_tree").select(F.col("avg_rmse").alias("_base"))
+    return allm.crossJoin(F.broadcast(base)).select(
+        "model_name", "avg_rmse", "std_rmse", "avg_mae", "std_mae", "avg_r2", "std_r2",
+        (F.lit(100.0) * (F.col("_base") - F.col("avg_rmse")) / F.col("_base")).alias("rmse_gain_pct"))
