@@ -58,14 +58,14 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Seq
             F.col("_b")[2 * i].alias(f"_lo{i}"),
             F.col("_b")[2 * i + 1].alias(f"_hi{i}"),
         ]
-    state = sketch.select(*by, "n", *bands)
-    joined = _join_groups(vals, state, by)
+    state = _small(sketch.select(*by, "n", *bands), by)
+    joined = join_groups(vals, state, by)
     counts = joined.groupBy(*by).agg(
         *[F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(len(probs))],
         *[F.count_if(F.col("_v").between(F.col(f"_lo{i}"), F.col(f"_hi{i}"))).alias(f"_band{i}")
           for i in range(len(probs))],
     )
-    state = _join_groups(state, counts, by)
+    state = _small(join_groups(state, counts, by), by)
     # A bracket that misses its target rank (the sketch bound makes this rare) widens to
     # the whole group, which keeps the answer exact.
     fixes = {}
@@ -76,7 +76,7 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Seq
         fixes[f"_hi{i}"] = F.when(ok, F.col(f"_hi{i}")).otherwise(F.lit(float("inf")))
         fixes[f"_below{i}"] = F.when(ok, F.col(f"_below{i}")).otherwise(F.lit(0))
     state = state.withColumns(fixes)
-    cand = _join_groups(vals, state, by)
+    cand = join_groups(vals, state, by)
     tagged = cand.select(
         *by, "_v",
         F.explode(F.filter(
@@ -94,15 +94,28 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Seq
     picked = ranked.where(F.col("_cum") >= F.col("_k")).groupBy(*by, "_i").agg(F.min("_v").alias("_q"))
     pivots = [F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"q{i}") for i in range(len(probs))]
     wide = picked.groupBy(*by).agg(*pivots) if by else picked.agg(*pivots)
-    out = _join_groups(state.select(*by, "n"), wide, by)
+    out = join_groups(state.select(*by, "n"), wide, by)
     return out.select(*by, "n", *[f"q{i}" for i in range(len(probs))])
 
 
-def _join_groups(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Join on group keys with NULL keys matching each other; a cross join of one row when ungrouped."""
+def _small(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """An ungrouped one-row aggregate fetched once and kept as a local relation."""
+    if by:
+        return df
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
+def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Join on group keys, NULL keys matching each other.
+
+    Ungrouped, ``right`` is a one-row aggregate; its values are fetched and added to
+    ``left`` as literals, which keeps filters on them pushable.
+    """
     by = list(by)
     if not by:
-        return left.crossJoin(F.broadcast(right))
+        row = right.first()
+        return left.withColumns({c: F.lit(row[c] if row is not None else None).cast(t)
+                                 for c, t in right.dtypes})
     r = right.select(*[F.col(k).alias(f"_rk_{k}") for k in by], *[c for c in right.columns if c not in by])
     cond = [F.col(k).eqNullSafe(F.col(f"_rk_{k}")) for k in by]
     return left.join(r, cond, "inner").drop(*[f"_rk_{k}" for k in by])

@@ -1 +1,17 @@
 """End-to-end jobs. Each public job takes ``(spark, data_dir)`` and returns a DataFrame."""
+
+
+def clear_memos() -> None:
+    """Forget results kept in this process (trim bounds, model frames, fitted models).
+
+    Jobs remember expensive intermediate results per dataset so related reports share
+    them; clearing makes the next job recompute from the cleaned table.
+    """
+    from deedflow.plans import evaluation, market, modelframe, network, requests
+
+    for memo in (market._BOUNDS_MEMO, modelframe._FRAME_MEMO, evaluation._OOF_MEMO,
+                 requests._MODEL_MEMO, network._TRAIN_MEMO):
+        memo.clear()
+    for df in evaluation._FRAME_VEC_MEMO.values():
+        df.unpersist()
+    evaluation._FRAME_VEC_MEMO.clear()

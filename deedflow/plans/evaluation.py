@@ -178,8 +178,8 @@ def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_name", F.col("rmse").alias("avg_rmse"), F.lit(None).cast("double").alias("std_rmse"),
         F.col("mae").alias("avg_mae"), F.lit(None).cast("double").alias("std_mae"),
         F.col("r2").alias("avg_r2"), F.lit(None).cast("double").alias("std_r2"))
-    allm = trees_summary.unionByName(net)
-    base = allm.where(F.col("model_name") == "decision_tree").select(F.col("avg_rmse").alias("_base"))
-    return allm.crossJoin(F.broadcast(base)).select(
+    allm = trees_summary.unionByName(net).checkpoint()
+    base = F.lit(allm.where(F.col("model_name") == "decision_tree").first()["avg_rmse"])
+    return allm.select(
         "model_name", "avg_rmse", "std_rmse", "avg_mae", "std_mae", "avg_r2", "std_r2",
-        (F.lit(100.0) * (F.col("_base") - F.col("avg_rmse")) / F.col("_base")).alias("rmse_gain_pct"))
+        (F.lit(100.0) * (base - F.col("avg_rmse")) / base).alias("rmse_gain_pct"))

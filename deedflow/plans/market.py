@@ -84,7 +84,7 @@ def market_stats(kept: DataFrame, keys=MARKET_KEYS, value: str = "label") -> Dat
     means = kept.groupBy(*keys).agg(F.avg(value).alias("area_mean_price"))
     medians = stats.exact_percentiles(kept, value, [0.5], keys).select(
         *keys, F.col("q0").alias("area_median_price"), F.col("n").alias("area_transaction_count"))
-    return stats._join_groups(means, medians, keys).select(
+    return stats.join_groups(means, medians, keys).select(
         *keys, "area_mean_price", "area_median_price", "area_transaction_count")
 
 
@@ -178,7 +178,7 @@ def quarterly_city_market(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("area_name").alias("areas"),
     )
     med = stats.exact_percentiles(kept, "label", [0.5], keys).select(*keys, F.col("q0").alias("median_price"))
-    return stats._join_groups(agg, med, keys).select(
+    return stats.join_groups(agg, med, keys).select(
         *keys, "transactions", "mean_price", "median_price", "areas")
 
 
@@ -192,7 +192,7 @@ def bedroom_price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     med = stats.exact_percentiles(kept, "label", [0.5], ["bedrooms"]).select(
         "bedrooms", F.col("q0").alias("median_price"))
-    return stats._join_groups(agg, med, ["bedrooms"]).select(
+    return stats.join_groups(agg, med, ["bedrooms"]).select(
         "bedrooms", "transactions", "mean_price", "median_price", "mean_area")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from deedflow.functions.hashing import keyed_uniform, poisson_draws
 from deedflow.operators import sampling, stats
 from deedflow.operators.features import (
-    ENCODED_COLUMNS, ONE_HOT_COLUMNS, MarketFeatures, MarketFeaturesModel, category_index_table)
+    ENCODED_COLUMNS, ONE_HOT_COLUMNS, MarketFeatures, MarketFeaturesModel, category_index_table, one_hot_slots)
 from deedflow.plans import market
 import math
 
@@ -25,7 +25,10 @@ from deedflow.plans.cleaning import CLEANED_TRANSACTIONS_CTE, cleaned_path, clea
 
 log = logging.getLogger(__name__)
 
-FRAME_EXTRA = ["sale_year", "sale_quarter", "area_name", "master_project", "bedrooms", "procedure_area"]
+FRAME_EXTRA = ["sale_year", "sale_quarter", "area_name", "master_project", "bedrooms", "procedure_area",
+               "nearest_landmark", "nearest_metro", "nearest_mall"]
+EXTENDED_ONE_HOT = ["nearest_landmark", "nearest_metro", "nearest_mall"]
+EXTENDED_NUMERIC = ["sale_year", "sale_quarter", "area_median_price", "area_transaction_count", "area_momentum"]
 
 
 @dataclass
@@ -75,6 +78,36 @@ def build_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_frame(spark, data_dir).frame.select("row_id", "transaction_id", "features", "label")
 
 
+def build_extended_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wider documented frame: base features, then calendar, market history and location blocks.
+
+    Appended slots, in order: sale_year, sale_quarter, the area-quarter median price and
+    transaction count, the area's quarter-on-quarter momentum (0 when the previous
+    quarter has no kept rows), then frequency-ordered one-hot blocks for the nearest
+    landmark, metro and mall. Market history comes from the kept rows, with a NULL area
+    forming its own group as in the market statistics.
+    """
+    frame = model_frame(spark, data_dir).frame
+    kept = market.kept_rows(spark, data_dir)
+    hist = market.market_stats(kept)
+    mom = market.market_momentum(hist.select(*market.MARKET_KEYS, "area_mean_price")).select(
+        *market.MARKET_KEYS, "area_momentum")
+    hist = stats.join_groups(hist, mom, market.MARKET_KEYS)
+    joined = stats.join_groups(frame, hist.select(
+        *market.MARKET_KEYS, "area_median_price", "area_transaction_count", "area_momentum"), market.MARKET_KEYS)
+    idx = category_index_table(kept, EXTENDED_ONE_HOT).where(F.col("value").isNotNull())
+    collected = idx.orderBy("column_name", "category_index").collect()
+    extra = [
+        F.col("sale_year").cast("double"), F.col("sale_quarter").cast("double"),
+        F.col("area_median_price"), F.col("area_transaction_count").cast("double"),
+        F.coalesce(F.col("area_momentum"), F.lit(0.0)),
+    ]
+    for c in EXTENDED_ONE_HOT:
+        extra += one_hot_slots(c, [r["value"] for r in collected if r["column_name"] == c])
+    return joined.select("row_id", "transaction_id",
+                         F.concat(F.col("features"), F.array(*extra)).alias("features"), "label")
+
+
 def target_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean-label tables for area and master project, plus the global row used for misses."""
     kept = market.kept_rows(spark, data_dir)
@@ -103,9 +136,9 @@ def oof_encoding(rows: DataFrame, col: str, fold_col: str = "fold", label: str =
         F.sum(y).alias("_svf"), F.count(F.lit(1)).alias("_nvf"))
     v = rows.where(F.col(col).isNotNull()).groupBy(col).agg(F.sum(y).alias("_sv"), F.count(F.lit(1)).alias("_nv"))
     f = rows.groupBy(fold_col).agg(F.sum(y).alias("_sf"), F.count(F.lit(1)).alias("_nf"))
-    tot = rows.agg(F.sum(y).alias("_s"), F.count(F.lit(1)).alias("_n"))
-    fold_oof = f.crossJoin(F.broadcast(tot)).select(
-        fold_col, ((F.col("_s") - F.col("_sf")) / (F.col("_n") - F.col("_nf"))).alias("_g"))
+    tot = rows.agg(F.sum(y).alias("_s"), F.count(F.lit(1)).alias("_n")).first()
+    fold_oof = f.select(
+        fold_col, ((F.lit(tot["_s"]) - F.col("_sf")) / (F.lit(tot["_n"]) - F.col("_nf"))).alias("_g"))
     val_oof = vf.join(v, col).select(
         col, fold_col,
         F.when(F.col("_nv") - F.col("_nvf") > 0,

@@ -17,7 +17,8 @@ from deedflow.plans import market
 from deedflow.sources import tables, workspace
 from deedflow.sources.schemas import EXPORT_NAMES
 
-_WHITESPACE_ONLY = r"^\s*$"
+# White space as Java regular expressions define it (\s): space, tab, LF, VT, FF, CR.
+_WHITESPACE = " \t\n\x0b\f\r"
 
 
 def english_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def raw_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     for i, (c, t) in enumerate(raw.dtypes):
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
         if t == "string":
-            aggs.append(F.count_if(F.col(c).rlike(_WHITESPACE_ONLY)).alias(f"_b{i}"))
+            aggs.append(F.count_if(F.btrim(F.col(c), F.lit(_WHITESPACE)) == "").alias(f"_b{i}"))
     one = raw.agg(*aggs)
     entries = [
         F.struct(
