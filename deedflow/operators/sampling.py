@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.functions.hashing import keyed_hash, keyed_uniform, poisson_draws
+from deedflow.sources.workspace import checkpoint_root
 
 SEED = 42
 
@@ -74,4 +75,5 @@ def holdout_split(df: DataFrame, key: str = "transaction_id", fraction: float =
 
 def add_row_id(df: DataFrame, col: str = "row_id") -> DataFrame:
     """Unique 64-bit row ids, fixed by a reliable checkpoint so recomputation cannot change them."""
+    checkpoint_root(df.sparkSession)
     return df.withColumn(col, F.monotonically_increasing_id()).checkpoint(eager=True)

@@ -21,6 +21,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedflow.sources.workspace import checkpoint_root
+
 DEFAULT_ACCURACY = 10000
 _MARGIN = 3.0
 
@@ -31,71 +33,134 @@ def _clean_values(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 
 
 def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
-                      accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                      accuracy: int = DEFAULT_ACCURACY, max_band_rows: int = 2_000_000,
+                      max_passes: int = 4, grid: int = 1000) -> DataFrame:
     """Exact discrete percentiles of ``value`` per group of ``by``.
 
     Returns one row per group holding at least one non-NULL, non-NaN value, with the
     group columns, ``n`` (values counted) and one column ``q<i>`` per probability.
     NULL group keys form their own groups.
+
+    The first pass brackets each target rank with a sketch over the whole group. While
+    some bracket still holds more than ``max_band_rows`` values, a further pass sketches
+    only the bracketed values on a grid of ``grid`` ranks and narrows each bracket by
+    roughly that factor. A bracket that misses its rank keeps the previous one, so the
+    answer stays exact whatever the sketch returns.
     """
     by = list(by)
     probs = [float(p) for p in probs]
+    k = len(probs)
     vals = _clean_values(df, value, by)
     eps = _MARGIN / accuracy
     pcts = []
     for p in probs:
         pcts += [max(p - eps, 0.0), min(p + eps, 1.0)]
-    sketch = vals.groupBy(*by).agg(
-        F.count("_v").alias("n"),
-        F.percentile_approx("_v", pcts, accuracy).alias("_b"),
+    aggs = [F.count("_v").alias("n"), F.percentile_approx("_v", pcts, accuracy).alias("_b")]
+    sketch = vals.groupBy(*by).agg(*aggs) if by else vals.agg(*aggs)
+    # Decimal arithmetic keeps ceil(p * n) exact (0.01 * 4700 is 47, not 47.000...01).
+    targets = [F.greatest(F.ceil(F.lit(Decimal(repr(p))) * F.col("n")), F.lit(1)).cast("bigint") for p in probs]
+    state = sketch.select(
+        *by, "n", F.array(*targets).alias("_r"),
+        F.array(*[F.lit(float("-inf"))] * k).alias("_lo"), F.array(*[F.lit(float("inf"))] * k).alias("_hi"),
+        F.array(*[F.lit(0).cast("bigint")] * k).alias("_below"), F.array(*[F.col("n")] * k).alias("_band"),
+        F.array(*[F.col("_b")[2 * i] for i in range(k)]).alias("_nlo"),
+        F.array(*[F.col("_b")[2 * i + 1] for i in range(k)]).alias("_nhi"),
     )
-    bands = []
-    for i, p in enumerate(probs):
-        # Decimal arithmetic keeps ceil(p * n) exact (0.01 * 4700 is 47, not 47.000...01).
-        target = F.greatest(F.ceil(F.lit(Decimal(repr(p))) * F.col("n")), F.lit(1)).cast("bigint")
-        bands += [
-            target.alias(f"_r{i}"),
-            F.col("_b")[2 * i].alias(f"_lo{i}"),
-            F.col("_b")[2 * i + 1].alias(f"_hi{i}"),
-        ]
-    state = _small(sketch.select(*by, "n", *bands), by)
+    state = _narrow(vals, _small(state, by), by, k)
+    for _ in range(max_passes):
+        widest = state.agg(F.max(F.array_max("_band"))).first()[0]
+        if widest is None or widest <= max_band_rows:
+            break
+        state = _narrow(vals, _grid_candidates(vals, state, by, k, accuracy, grid), by, k)
+    return _finish(vals, state, by, k)
+
+
+def _band_rows(vals: DataFrame, state: DataFrame, by: Sequence[str], k: int, extra=()) -> DataFrame:
+    """Values inside their group's current bracket, one row per (value, probability index)."""
     joined = join_groups(vals, state, by)
-    counts = joined.groupBy(*by).agg(
-        *[F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(len(probs))],
-        *[F.count_if(F.col("_v").between(F.col(f"_lo{i}"), F.col(f"_hi{i}"))).alias(f"_band{i}")
-          for i in range(len(probs))],
+    fields = ["_r", "_below", "_band", *extra]
+    tag = F.explode(F.filter(
+        F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.struct(
+            i.alias("i"), F.try_element_at("_lo", i + 1).alias("lo"), F.try_element_at("_hi", i + 1).alias("hi"),
+            *[F.try_element_at(f, i + 1).alias(f) for f in fields])),
+        lambda t: F.col("_v").between(t["lo"], t["hi"]),
+    )).alias("_t")
+    return joined.select(*by, "_v", tag).select(
+        *by, "_v", F.col("_t.i").alias("_i"), *[F.col(f"_t.{f}").alias(f) for f in fields])
+
+
+def _regroup(long_df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Long (group, index) rows back to one row per group with index-ordered arrays."""
+    gathered = F.array_sort(F.collect_list(F.struct(F.col("_i").alias("i"), *[F.col(c) for c in cols])))
+    agg = long_df.groupBy(*by).agg(gathered.alias("_g")) if by else long_df.agg(gathered.alias("_g"))
+    return agg.select(*by, *[F.col("_g")[c].alias(c) for c in cols])
+
+
+def _narrow(vals: DataFrame, state: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+    """Count below and inside the candidate brackets; keep a candidate only if it holds its rank."""
+    rows = _band_rows(vals, state, by, k, extra=("_nlo", "_nhi"))
+    counts = rows.groupBy(*by, "_i").agg(
+        F.count_if(F.col("_v") < F.col("_nlo")).alias("_add"),
+        F.count_if(F.col("_v").between(F.col("_nlo"), F.col("_nhi"))).alias("_nband"))
+    wide = _regroup(counts, by, ["_add", "_nband"])
+    merged = join_groups(state, wide, by)
+
+    def pick(i, new, old):
+        below = F.try_element_at("_below", i + 1) + F.try_element_at("_add", i + 1)
+        r = F.try_element_at("_r", i + 1)
+        ok = (below < r) & (r <= below + F.try_element_at("_nband", i + 1))
+        return F.when(ok, new).otherwise(old)
+
+    seq = F.sequence(F.lit(0), F.lit(k - 1))
+    out = merged.select(
+        *by, "n", "_r",
+        F.transform(seq, lambda i: pick(i, F.try_element_at("_nlo", i + 1), F.try_element_at("_lo", i + 1))).alias("_lo"),
+        F.transform(seq, lambda i: pick(i, F.try_element_at("_nhi", i + 1), F.try_element_at("_hi", i + 1))).alias("_hi"),
+        F.transform(seq, lambda i: pick(i, F.try_element_at("_below", i + 1) + F.try_element_at("_add", i + 1),
+                                        F.try_element_at("_below", i + 1))).alias("_below"),
+        F.transform(seq, lambda i: pick(i, F.try_element_at("_nband", i + 1), F.try_element_at("_band", i + 1))).alias("_band"),
     )
-    state = _small(join_groups(state, counts, by), by)
-    # A bracket that misses its target rank (the sketch bound makes this rare) widens to
-    # the whole group, which keeps the answer exact.
-    fixes = {}
-    for i in range(len(probs)):
-        ok = (F.col(f"_below{i}") < F.col(f"_r{i}")) & (
-            F.col(f"_r{i}") <= F.col(f"_below{i}") + F.col(f"_band{i}"))
-        fixes[f"_lo{i}"] = F.when(ok, F.col(f"_lo{i}")).otherwise(F.lit(float("-inf")))
-        fixes[f"_hi{i}"] = F.when(ok, F.col(f"_hi{i}")).otherwise(F.lit(float("inf")))
-        fixes[f"_below{i}"] = F.when(ok, F.col(f"_below{i}")).otherwise(F.lit(0))
-    state = state.withColumns(fixes)
-    cand = join_groups(vals, state, by)
-    tagged = cand.select(
-        *by, "_v",
-        F.explode(F.filter(
-            F.array(*[F.struct(F.lit(i).alias("i"), F.col(f"_lo{i}").alias("lo"),
-                               F.col(f"_hi{i}").alias("hi"),
-                               (F.col(f"_r{i}") - F.col(f"_below{i}")).alias("k"))
-                      for i in range(len(probs))]),
-            lambda s: F.col("_v").between(s["lo"], s["hi"]),
-        )).alias("_s"),
-    ).select(*by, "_v", F.col("_s.i").alias("_i"), F.col("_s.k").alias("_k"))
+    if not by:
+        return _small(out, by)
+    checkpoint_root(out.sparkSession)
+    return out.checkpoint()
+
+
+def _grid_candidates(vals: DataFrame, state: DataFrame, by: Sequence[str], k: int, accuracy: int,
+                     grid: int) -> DataFrame:
+    """New candidate brackets from a rank-grid sketch over each bracket's values."""
+    rows = _band_rows(vals, state, by, k)
+    pcts = [j / grid for j in range(grid + 1)]
+    sk = rows.groupBy(*by, "_i").agg(
+        F.percentile_approx("_v", pcts, accuracy).alias("_q"), F.first("_r").alias("_r"),
+        F.first("_below").alias("_below"), F.first("_band").alias("_m"))
+    local = F.col("_r") - F.col("_below")
+    slack = _MARGIN * F.col("_m") / F.lit(accuracy)
+    j_lo = F.greatest(F.floor((local - slack) * F.lit(grid) / F.col("_m")), F.lit(0)).cast("int")
+    j_hi = F.least(F.ceil((local + slack) * F.lit(grid) / F.col("_m")), F.lit(grid)).cast("int")
+    cand = sk.select(*by, "_i", F.try_element_at("_q", j_lo + 1).alias("_nlo"), F.try_element_at("_q", j_hi + 1).alias("_nhi"))
+    wide = _regroup(cand, by, ["_nlo", "_nhi"])
+    return join_groups(state, wide, by)
+
+
+def _finish(vals: DataFrame, state: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+    """Rank the bracketed values exactly and pick each target."""
+    rows = _band_rows(vals, state, by, k)
     # Ties collapse before the window, which then ranks distinct values of the band only.
-    per_value = tagged.groupBy(*by, "_i", "_k", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    per_value = rows.groupBy(*by, "_i", (F.col("_r") - F.col("_below")).alias("_k"), "_v").agg(
+        F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*by, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = per_value.withColumn("_cum", F.sum("_c").over(w))
     picked = ranked.where(F.col("_cum") >= F.col("_k")).groupBy(*by, "_i").agg(F.min("_v").alias("_q"))
-    pivots = [F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"q{i}") for i in range(len(probs))]
+    pivots = [F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"q{i}") for i in range(k)]
     wide = picked.groupBy(*by).agg(*pivots) if by else picked.agg(*pivots)
-    out = join_groups(state.select(*by, "n"), wide, by)
-    return out.select(*by, "n", *[f"q{i}" for i in range(len(probs))])
+    if by:
+        out = join_groups(state.select(*by, "n"), wide, by)
+    else:
+        row = wide.first()
+        out = state.select("n", *[F.lit(row[f"q{i}"] if row else None).cast("double").alias(f"q{i}")
+                                  for i in range(k)])
+    return out.select(*by, "n", *[f"q{i}" for i in range(k)])
 
 
 def _small(df: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -16,8 +16,9 @@ def brute_percentile(values, p):
     return vals[rank - 1]
 
 
-@pytest.mark.parametrize("seed,accuracy", [(1, 10000), (2, 50), (3, 5)])
-def test_grouped_exact_percentiles_match_brute_force(spark, seed, accuracy):
+@pytest.mark.parametrize("seed,accuracy,max_band", [(1, 10000, 2_000_000), (2, 50, 2_000_000), (3, 5, 2_000_000),
+                                                     (4, 100, 10), (5, 20, 3)])
+def test_grouped_exact_percentiles_match_brute_force(spark, seed, accuracy, max_band):
     rnd = random.Random(seed)
     rows = []
     for i in range(3000):
@@ -28,7 +29,7 @@ def test_grouped_exact_percentiles_match_brute_force(spark, seed, accuracy):
     df = spark.createDataFrame(rows, "g string, v double").repartition(7)
     probs = [0.01, 0.5, 0.99]
     got = {r["g"]: [r["q0"], r["q1"], r["q2"]] for r in
-           stats.exact_percentiles(df, "v", probs, ["g"], accuracy).collect()}
+           stats.exact_percentiles(df, "v", probs, ["g"], accuracy, max_band_rows=max_band, grid=20).collect()}
     groups = {}
     for g, v in rows:
         groups.setdefault(g, []).append(v)
@@ -40,6 +41,17 @@ def test_grouped_exact_percentiles_match_brute_force(spark, seed, accuracy):
             assert got[g] == expected, g
 
 
+@pytest.mark.parametrize("max_band", [2_000_000, 5])
+def test_global_percentiles_with_narrowing_passes(spark, max_band):
+    rnd = random.Random(9)
+    vals = [float(rnd.randint(0, 400)) for _ in range(5000)] + [None, float("nan")]
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    probs = [0.01, 0.37, 0.99]
+    row = stats.exact_percentiles(df, "v", probs, (), 200, max_band_rows=max_band, grid=10).first()
+    assert row["n"] == 5000
+    assert [row[f"q{i}"] for i in range(3)] == [brute_percentile(vals, p) for p in probs]
+
+
 def test_global_trim_on_one_to_hundred(spark):
     df = spark.createDataFrame([(float(i),) for i in range(1, 101)], "v double")
     n, lo, hi = stats.trim_bounds(df, "v", 0.01, 0.99)
