@@ -31,7 +31,7 @@ class ChangeLogTable:
     def changes_path(self) -> str:
         return f"{self.root}/changes"
 
-    def _exists(self, path: str) -> bool:
+    def exists(self, path: str) -> bool:
         try:
             self.spark.read.parquet(path).schema
             return True
@@ -39,7 +39,7 @@ class ChangeLogTable:
             return False
 
     def has_base(self) -> bool:
-        return self._exists(self.base_path)
+        return self.exists(self.base_path)
 
     def write_base(self, rows: DataFrame) -> None:
         """Write the starting snapshot (one row per key); its rows rank below any change."""
@@ -60,7 +60,7 @@ class ChangeLogTable:
         base = self.spark.read.parquet(self.base_path)
         cols = base.columns
         rows = base
-        if self._exists(self.changes_path):
+        if self.exists(self.changes_path):
             rows = rows.unionByName(self.spark.read.parquet(self.changes_path).select(*cols))
         order = F.struct("_is_change", "_changed_at", "_update_id")
         payload = [c for c in cols if c != self.key]

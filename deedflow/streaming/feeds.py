@@ -126,15 +126,15 @@ def stream_market_stats_from_updates(spark: SparkSession, data_dir: str, out_dir
     stats_path = f"{root}/area_quarter_mean_price"
 
     def publish() -> None:
-        raw = table.current().select(*EXPORT_NAMES)
+        raw = table.current().select(*EXPORT_NAMES).persist()
         cleaned, _ = clean_job.clean_export(raw)
         priced = market.priced_residential(cleaned)
         kept = market.apply_trim(priced, market.exact_trim_bounds(priced))
         market.market_mean(kept).write.mode("overwrite").parquet(stats_path)
+        raw.unpersist()
 
     if not table.has_base():
         table.write_base(export_snapshot(spark, data_dir))
-        publish()
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         table.write_changes(merge.latest_messages(batch, "transaction_id", EXPORT_NAMES), batch_id)
@@ -142,6 +142,8 @@ def stream_market_stats_from_updates(spark: SparkSession, data_dir: str, out_dir
 
     feed = stream_source(spark, data_dir, "transaction_updates")
     _run(feed.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{root}/_progress"))
+    if not table.exists(stats_path):
+        publish()
     return spark.read.parquet(stats_path).select(*market.MARKET_KEYS, "area_mean_price", "transactions")
 
 
