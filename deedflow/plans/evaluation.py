@@ -19,6 +19,18 @@ from deedflow.plans.cleaning import cleaned_path, cleaned_table
 from deedflow.plans.modelframe import model_frame
 
 K_FOLDS = 10
+# Folds fitted at once. Each concurrent fold caches its own binned training data, so
+# large frames fit two folds at a time; small ones fit all folds together, which hides
+# per-job latency. Set CV_PARALLELISM to override.
+CV_PARALLELISM: int | None = None
+SMALL_FRAME_ROWS = 5_000_000
+
+
+def cv_parallelism(rows: int) -> int:
+    """Concurrent folds for a model frame of ``rows`` rows."""
+    if CV_PARALLELISM:
+        return CV_PARALLELISM
+    return K_FOLDS if rows <= SMALL_FRAME_ROWS else 2
 
 # Model presets: name -> fit function on a training frame with a ``fv`` vector.
 MODELS: dict[str, Callable] = {
@@ -47,7 +59,8 @@ def oof_predictions(spark: SparkSession, data_dir: str, model_name: str) -> Data
     key = (cleaned_path(spark, data_dir), model_name)
     if key not in _OOF_MEMO:
         frame = vector_frame(spark, data_dir)
-        preds = trees.cross_validate(frame, MODELS[model_name], K_FOLDS)
+        par = cv_parallelism(model_frame(spark, data_dir).kept_rows)
+        preds = trees.cross_validate(frame, MODELS[model_name], K_FOLDS, parallelism=par)
         cols = ["row_id", "transaction_id", "fold", "label", "prediction", "sale_year", "sale_quarter"]
         _OOF_MEMO[key] = preds.select(*cols).checkpoint()
     return _OOF_MEMO[key]
@@ -139,7 +152,7 @@ def boosting_training_curve(spark: SparkSession, data_dir: str, rounds: int = 10
                  F.col(f"mean{i}").alias("mean_prediction")) for i in range(len(cols))])))
 
 
-def cv_tree_without_leakage(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
+def cv_tree_without_leakage(spark: SparkSession, data_dir: str, parallelism: int | None = None) -> DataFrame:
     """Ten-fold single tree with trim bounds and all feature statistics refitted per training side.
 
     Test rows are never trimmed; their features come from training statistics only,
@@ -158,7 +171,8 @@ def cv_tree_without_leakage(spark: SparkSession, data_dir: str, parallelism: int
 
     from concurrent.futures import ThreadPoolExecutor
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+    par = parallelism or cv_parallelism(market.dataset_bounds(spark, data_dir).rows_before)
+    with ThreadPoolExecutor(max_workers=par) as pool:
         parts = list(pool.map(one, range(K_FOLDS)))
     per_fold = parts[0]
     for p in parts[1:]:
