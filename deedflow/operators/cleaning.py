@@ -150,3 +150,12 @@ def fill_numeric(df: DataFrame, value: float = 0, cols: Iterable[str] | None = N
         is_bad = col.isNull() | (F.isnan(col) if dict(df.dtypes)[c] in ("float", "double") else F.lit(False))
         exprs[c] = F.when(is_bad, F.lit(value).cast(dict(df.dtypes)[c])).otherwise(col)
     return df.withColumns(exprs) if exprs else df
+
+
+USAGE_FLAG_COLUMNS = ["is_residential", "is_commercial", "is_industrial", "is_hospitality", "is_storage",
+                      "is_agricultural", "is_other_usage"]
+
+
+def select_segment(df: DataFrame, flag: str = "is_residential") -> DataFrame:
+    """Rows whose usage flag is 1, without the other usage flags (NULL flags drop out)."""
+    return df.where(F.col(flag) == 1).drop(*[c for c in USAGE_FLAG_COLUMNS if c != flag and c in df.columns])

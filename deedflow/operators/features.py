@@ -126,3 +126,52 @@ class MarketFeatures:
         for c in ONE_HOT_COLUMNS:
             names += [f"{c}={v}" for v in categories[c]]
         return MarketFeaturesModel(global_mean, market, encodings, categories, self.label, names)
+
+
+def attach_market_stats(df: DataFrame, stats: DataFrame, keys=MARKET_KEYS) -> DataFrame:
+    """Left join of keyed statistics onto each row; NULL keys never match."""
+    right = stats.select(*[F.col(k).alias(f"_s_{k}") for k in keys], *[c for c in stats.columns if c not in keys])
+    cond = [F.col(k) == F.col(f"_s_{k}") for k in keys]
+    return df.join(right, cond, "left").drop(*[f"_s_{k}" for k in keys])
+
+
+def target_encode(df: DataFrame, cols=ENCODED_COLUMNS, label: str = "label",
+                  fit_on: DataFrame | None = None) -> DataFrame:
+    """Add ``<col>_encoded``: the unsmoothed mean label of the value among ``fit_on`` rows.
+
+    Values that ``fit_on`` lacks, and NULL, get the global mean label of ``fit_on``.
+    Fitting on the rows being encoded (the default) lets each row's label feed its own
+    encoding; pass a training side to avoid that.
+    """
+    fit_on = df if fit_on is None else fit_on
+    g = fit_on.agg(F.avg(label)).first()[0]
+    out = df
+    for c in cols:
+        enc = (fit_on.where(F.col(c).isNotNull()).groupBy(c).agg(F.avg(label).alias("_enc"))
+               .withColumnRenamed(c, "_key"))
+        out = (out.join(enc, out[c] == enc["_key"], "left")
+               .withColumn(f"{c}_encoded", F.coalesce(F.col("_enc"), F.lit(g).cast("double")))
+               .drop("_key", "_enc"))
+    return out
+
+
+def attach_global_mean(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
+    """The table-wide mean of ``col`` on every row: one aggregate, then a literal.
+
+    Equivalent to an unpartitioned window average without moving every row into a
+    single partition.
+    """
+    m = df.agg(F.avg(col)).first()[0]
+    return df.withColumn(out or f"{col}_global_mean", F.lit(m).cast("double"))
+
+
+def standardize(df: DataFrame, means: list[float], scales: list[float], features: str = "features",
+                out: str | None = None, inverse: bool = False) -> DataFrame:
+    """Z-score (or undo it on) an array column slot by slot with fitted means and scales."""
+    m = F.array(*[F.lit(float(v)) for v in means])
+    s = F.array(*[F.lit(float(v)) for v in scales])
+    if inverse:
+        expr = F.transform(F.col(features), lambda x, i: x * F.element_at(s, i + 1) + F.element_at(m, i + 1))
+    else:
+        expr = F.transform(F.col(features), lambda x, i: (x - F.element_at(m, i + 1)) / F.element_at(s, i + 1))
+    return df.withColumn(out or features, expr)

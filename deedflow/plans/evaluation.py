@@ -180,6 +180,12 @@ def cv_tree_without_leakage(spark: SparkSession, data_dir: str, parallelism: int
     return summarize_folds(per_fold.checkpoint())
 
 
+def compare_models(summary: DataFrame, baseline: str = "decision_tree") -> DataFrame:
+    """Add the RMSE gain of every model over the baseline model, in percent."""
+    base = F.lit(summary.where(F.col("model_name") == baseline).first()["avg_rmse"])
+    return summary.withColumn("rmse_gain_pct", F.lit(100.0) * (base - F.col("avg_rmse")) / base)
+
+
 def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree models on shared folds and the network on the holdout, with RMSE gain over the tree."""
     from deedflow.plans import network
@@ -193,7 +199,5 @@ def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("mae").alias("avg_mae"), F.lit(None).cast("double").alias("std_mae"),
         F.col("r2").alias("avg_r2"), F.lit(None).cast("double").alias("std_r2"))
     allm = trees_summary.unionByName(net).checkpoint()
-    base = F.lit(allm.where(F.col("model_name") == "decision_tree").first()["avg_rmse"])
-    return allm.select(
-        "model_name", "avg_rmse", "std_rmse", "avg_mae", "std_mae", "avg_r2", "std_r2",
-        (F.lit(100.0) * (base - F.col("avg_rmse")) / base).alias("rmse_gain_pct"))
+    return compare_models(allm).select(
+        "model_name", "avg_rmse", "std_rmse", "avg_mae", "std_mae", "avg_r2", "std_r2", "rmse_gain_pct")

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from deedflow.functions import dates, text
 from deedflow.operators import cleaning as C
+from deedflow.operators import profiling as P
 from deedflow.plans import cleaning as clean_job
 from deedflow.plans import market
 from deedflow.sources import tables, workspace
 from deedflow.sources.schemas import EXPORT_NAMES
 
-# White space as Java regular expressions define it (\s): space, tab, LF, VT, FF, CR.
-_WHITESPACE = " \t\n\x0b\f\r"
 
 
 def english_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +34,7 @@ def english_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_counts(df: DataFrame, col: str, alias: str) -> DataFrame:
-    return df.groupBy(F.col(col).alias(alias)).agg(F.count(F.lit(1)).alias("transactions"))
+    return P.distinct_values(df.select(F.col(col).alias(alias)), alias)
 
 
 def procedure_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,22 +78,7 @@ def unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, row count, NULL count and blank-text count of every export column, in one pass."""
-    raw = tables.read_export(spark, data_dir)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, (c, t) in enumerate(raw.dtypes):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
-        if t == "string":
-            aggs.append(F.count_if(F.btrim(F.col(c), F.lit(_WHITESPACE)) == "").alias(f"_b{i}"))
-    one = raw.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"), F.lit(t).alias("data_type"),
-            F.col("_rows").alias("row_count"), F.col(f"_n{i}").alias("null_count"),
-            (F.col(f"_b{i}") if t == "string" else F.lit(None).cast("bigint")).alias("blank_count"),
-        )
-        for i, (c, t) in enumerate(raw.dtypes)
-    ]
-    return one.select(F.inline(F.array(*entries)))
+    return P.table_profile(tables.read_export(spark, data_dir))
 
 
 def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,11 +171,8 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str, out_path: str |
 def first_transactions(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` export rows in registry-number order (a distributed top-k)."""
     raw = tables.read_export(spark, data_dir)
-    return raw.select("transaction_id", "instance_date", "procedure_name_en", "area_name_en", "actual_worth") \
-        .orderBy("transaction_id").limit(n)
-
-
-ATTRITION_STEPS = ["parsed_date", "residential", "positive_area", "priced", "trimmed"]
+    cols = ["transaction_id", "instance_date", "procedure_name_en", "area_name_en", "actual_worth"]
+    return P.preview(raw.select(*cols), n, ["transaction_id"])
 
 
 def filter_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,27 +182,17 @@ def filter_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     conditional counts in one pass over the cleaned table.
     """
     raw_rows = tables.read_export(spark, data_dir).count()
-    clean = clean_job.cleaned_table(spark, data_dir)
     b = market.dataset_bounds(spark, data_dir)
-    s2 = F.col("is_residential") == 1
-    s3 = s2 & (F.col("procedure_area") > 0)
-    s4 = s3 & market.price_expr().isNotNull()
-    s5 = s4 & (market.price_expr().between(F.lit(b.lower), F.lit(b.upper)) if b.lower is not None else F.lit(False))
-    counts = clean.agg(
-        F.count(F.lit(1)).alias("c1"), F.count_if(s2).alias("c2"), F.count_if(s3).alias("c3"),
-        F.count_if(s4).alias("c4"), F.count_if(F.coalesce(s5, F.lit(False))).alias("c5"),
-    )
-    befores = [F.lit(raw_rows).cast("bigint")] + [F.col(f"c{i}") for i in range(1, 5)]
-    entries = [
-        F.struct(
-            F.lit(i + 1).alias("step"), F.lit(name).alias("filter_name"),
-            befores[i].alias("rows_before"), F.col(f"c{i + 1}").alias("rows_after"),
-            (befores[i] - F.col(f"c{i + 1}")).alias("rows_removed"),
-            (F.lit(100.0) * (befores[i] - F.col(f"c{i + 1}")) / F.greatest(befores[i], F.lit(1))).alias("pct_removed"),
-        )
-        for i, name in enumerate(ATTRITION_STEPS)
+    price = market.price_expr()
+    in_band = price.between(F.lit(b.lower), F.lit(b.upper)) if b.lower is not None else F.lit(False)
+    steps = [
+        ("parsed_date", F.lit(True)),
+        ("residential", F.col("is_residential") == 1),
+        ("positive_area", F.col("procedure_area") > 0),
+        ("priced", price.isNotNull()),
+        ("trimmed", in_band),
     ]
-    return counts.select(F.inline(F.array(*entries)))
+    return P.filter_attrition(clean_job.cleaned_table(spark, data_dir), steps, rows_in=raw_rows)
 
 
 # ---------------------------------------------------------------------------

@@ -94,3 +94,36 @@ def test_oof_encoding_ignores_own_fold_labels(spark):
     v2, g2 = encodings(changed)
     assert v1[("a", 1)] == v2[("a", 1)] and g1[1] == g2[1]
     assert v1[("b", 0)] is None
+
+
+def test_generic_operators(spark):
+    from deedflow.operators import cleaning as C
+    from deedflow.operators import features as FE
+    from deedflow.operators import trees
+
+    df = spark.createDataFrame([("a", 1, 0, 10.0), ("b", 0, 1, 20.0), ("c", None, 1, 30.0)],
+                               "k string, is_residential int, is_commercial int, label double")
+    seg = C.select_segment(df)
+    assert seg.columns == ["k", "is_residential", "label"] and seg.count() == 1
+    g = FE.attach_global_mean(df, "label").first()["label_global_mean"]
+    assert g == 20.0
+    enc = {r["k"]: r["k_encoded"] for r in FE.target_encode(df, ["k"], fit_on=df.where("k != 'c'")).collect()}
+    assert enc == {"a": 10.0, "b": 20.0, "c": 15.0}
+    arr = spark.createDataFrame([([1.0, 4.0],)], "features array<double>")
+    z = FE.standardize(arr, [1.0, 2.0], [1.0, 2.0]).first()["features"]
+    assert z == [0.0, 1.0]
+    assert FE.standardize(FE.standardize(arr, [1.0, 2.0], [1.0, 2.0]), [1.0, 2.0], [1.0, 2.0],
+                          inverse=True).first()["features"] == [1.0, 4.0]
+    p1 = spark.createDataFrame([(1, 1.0, 2.0), (2, 3.0, 4.0)], "row_id int, label double, prediction double")
+    p2 = spark.createDataFrame([(1, 1.0, 4.0), (2, 3.0, 8.0)], "row_id int, label double, prediction double")
+    got = {r["row_id"]: r["prediction"] for r in trees.combine_predictions([p1, p2]).collect()}
+    assert got == {1: 3.0, 2: 6.0}
+
+
+def test_filter_attrition_operator(spark):
+    from deedflow.operators.profiling import filter_attrition
+
+    df = spark.createDataFrame([(i,) for i in range(10)], "x int")
+    rows = filter_attrition(df, [("small", F.col("x") < 6), ("even", F.col("x") % 2 == 0)]).collect()
+    assert [(r["rows_before"], r["rows_after"], r["rows_removed"]) for r in rows] == [(10, 6, 4), (6, 3, 3)]
+    assert rows[0]["pct_removed"] == 40.0
