@@ -119,18 +119,32 @@ def clean_export(raw: DataFrame, keep: tuple[str, ...] = ("transaction_id",)) ->
     return finish(norm, report.log_applied, keep), report
 
 
+_PATH_MEMO: dict[str, str] = {}
+
+
 def cleaned_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the cleaned table of ``data_dir`` is kept in the shared working folder."""
-    source = tables.table_path(data_dir, "land_transactions")
-    tag = workspace.dataset_tag(data_dir, workspace.source_fingerprint(spark, source))
-    return workspace.work_path(spark, "clean_transactions", tag)
+    """Where this run keeps the cleaned table of ``data_dir`` (fixed on first use).
+
+    The folder name carries a fingerprint of the export's files, so two datasets, or
+    one rewritten between runs, never share a cleaned table.
+    """
+    if data_dir not in _PATH_MEMO:
+        source = tables.table_path(data_dir, "land_transactions")
+        tag = workspace.dataset_tag(data_dir, workspace.source_fingerprint(spark, source))
+        _PATH_MEMO[data_dir] = workspace.work_path(spark, "clean_transactions", tag)
+    return _PATH_MEMO[data_dir]
 
 
 def run_clean_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> CleanReport:
-    """Read the export, clean it and write the cleaned table, replacing earlier output."""
+    """Read the export, clean it and write the cleaned table.
+
+    Without ``out_path`` the table goes to this run's working folder, replacing what an
+    earlier call in the same run wrote there; a caller's path must not exist yet.
+    """
+    own = out_path is None
     out_path = out_path or cleaned_path(spark, data_dir)
     cleaned, report = clean_export(tables.read_export(spark, data_dir))
-    tables.write_table(cleaned, out_path)
+    tables.write_table(cleaned, out_path, mode="overwrite" if own else "errorifexists")
     log.info("cleaned %s: %d rows in, %d dropped by the date rule, log applied: %s",
              data_dir, report.rows_in, report.rows_dropped_by_date, report.log_applied)
     return report
@@ -142,15 +156,14 @@ def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
     except Exception:
-        run_clean_job(spark, data_dir, path)
+        run_clean_job(spark, data_dir)
         return spark.read.parquet(path)
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job (rewriting its table) and return the cleaned table."""
-    path = cleaned_path(spark, data_dir)
-    run_clean_job(spark, data_dir, path)
-    return spark.read.parquet(path)
+    run_clean_job(spark, data_dir)
+    return spark.read.parquet(cleaned_path(spark, data_dir))
 
 
 # Reference SQL (DuckDB) for the cleaned table, used to test the Spark job. It defines

@@ -161,10 +161,15 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Write each rejected transaction once, with its reason, to the quarantine table."""
+    """Write each rejected transaction once, with its reason, to the quarantine table.
+
+    Without ``out_path`` the table goes to this run's working folder; a caller's path
+    must not exist yet.
+    """
+    mode = "errorifexists" if out_path else "overwrite"
     out_path = out_path or workspace.work_path(spark, "quarantine", workspace.dataset_tag(data_dir))
     rejected = rejected_rows(tables.read_export(spark, data_dir)).dropDuplicates(["transaction_id"])
-    tables.write_table(rejected, out_path)
+    tables.write_table(rejected, out_path, mode=mode)
     return spark.read.parquet(out_path)
 
 

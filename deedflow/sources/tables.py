@@ -67,19 +67,21 @@ def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.option("inferSchema", True).csv(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write headed CSV, replacing earlier output at ``path``.
+def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
+    """Write headed CSV to ``path``; by default an existing path is an error, not replaced.
 
     ``single_file`` funnels all rows through one task and is meant only for small
-    hand-offs; the default writes one part per partition in parallel.
+    hand-offs; the default writes one part per partition in parallel. Pass
+    ``mode="overwrite"`` to replace earlier output deliberately.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode(mode).option("header", True).csv(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a Parquet table, replacing earlier output at ``path``."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                mode: str = "errorifexists") -> None:
+    """Write a Parquet table; by default an existing path is an error, not replaced."""
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -5,12 +5,18 @@ folder the cluster names in ``spark.checkpoint.dir``. That folder must be on sha
 storage so every executor and a restarted driver see it. Only a local-mode session
 without the setting gets a fresh private folder, which suits tests and single-machine
 runs.
+
+Batch outputs go to a folder of their own for each run (process), so a job only ever
+replaces files it wrote in the same run. Streaming jobs keep a stable folder per job
+and dataset, so a restarted run finds its progress; they only append there.
 """
 
 from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -35,9 +41,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+RUN_ID = time.strftime("%Y%m%d-%H%M%S") + "-" + uuid.uuid4().hex[:8]
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared working folder."""
-    return "/".join([checkpoint_root(spark), "deedflow", *parts])
+    """A path in this run's own folder under the shared working folder."""
+    return "/".join([checkpoint_root(spark), "deedflow", "runs", RUN_ID, *parts])
+
+
+def stream_path(spark: SparkSession, *parts: str) -> str:
+    """A stable path for streaming progress and state, the same in every run."""
+    return "/".join([checkpoint_root(spark), "deedflow", "streams", *parts])
 
 
 def dataset_tag(*paths: str) -> str:

@@ -1,10 +1,11 @@
 """Merge-on-read table kept current by a stream of keyed changes.
 
-The table is a base snapshot plus one change partition per micro-batch. A batch's
-partition is overwritten as a whole, so replaying a batch after a failure writes the
-same files again. Reading resolves every key to its newest version (change time, then
-message id; base rows rank below every change) with a partially aggregated ``max_by``,
-and ``compact`` folds the changes into a new base when they pile up.
+The table is a base snapshot plus one change partition per micro-batch. Writes only
+ever append: replaying a batch after a failure appends rows identical to the first
+attempt's, which resolve to the same version. Reading resolves every key to its newest
+version (change time, then message id; base rows rank below every change) with a
+partially aggregated ``max_by``, and ``compact`` folds the changes into a new base
+folder when they pile up. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -46,14 +47,14 @@ class ChangeLogTable:
         versioned = rows.withColumns({
             "_is_change": F.lit(0), "_changed_at": F.lit(None).cast("timestamp"),
             "_update_id": F.lit(None).cast("bigint"), "_deleted": F.lit(False)})
-        versioned.write.mode("overwrite").parquet(self.base_path)
+        versioned.write.mode("append").parquet(self.base_path)
 
     def write_changes(self, changes: DataFrame, batch_id: int) -> None:
         """Write one micro-batch's winning changes (key, payload, changed_at, update_id, op)."""
         versioned = changes.withColumns({
             "_is_change": F.lit(1), "_changed_at": F.col("changed_at"), "_update_id": F.col("update_id"),
-            "_deleted": F.col("op") == "delete"}).drop("changed_at", "update_id", "op")
-        versioned.write.mode("overwrite").parquet(f"{self.changes_path}/batch_id={batch_id}")
+            "_deleted": F.col("op") == "delete", "batch_id": F.lit(batch_id)}).drop("changed_at", "update_id", "op")
+        versioned.write.mode("append").partitionBy("batch_id").parquet(self.changes_path)
 
     def current(self, include_deleted: bool = False) -> DataFrame:
         """Newest version of every key; deleted keys are dropped unless asked for."""
@@ -75,5 +76,5 @@ class ChangeLogTable:
         import uuid
 
         path = f"{self.root}/base-{uuid.uuid4().hex[:8]}"
-        self.current(include_deleted=True).write.mode("overwrite").parquet(path)
+        self.current(include_deleted=True).write.mode("errorifexists").parquet(path)
         return path

@@ -29,7 +29,7 @@ def stream_source(spark: SparkSession, data_dir: str, name: str, max_files_per_t
 
 def job_dir(spark: SparkSession, job: str, data_dir: str, out_dir: str | None = None) -> str:
     """Output and progress folder of a streaming job for one dataset."""
-    return (out_dir or workspace.work_path(spark, "streams", job, workspace.dataset_tag(data_dir))).rstrip("/")
+    return (out_dir or workspace.stream_path(spark, job, workspace.dataset_tag(data_dir))).rstrip("/")
 
 
 def _run(writer, wait: bool = True):
@@ -39,19 +39,27 @@ def _run(writer, wait: bool = True):
     return q
 
 
-def _overwrite(path: str):
+def _append_version(path: str):
+    """foreachBatch writer: append the batch's complete result as version ``batch_id``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(path)
     return write
 
 
+def latest_version(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete result appended by ``_append_version`` (replays collapse)."""
+    df = spark.read.parquet(path)
+    newest = df.agg(F.max("batch_id")).first()[0]
+    return df.where(F.col("batch_id") == newest).drop("batch_id").distinct()
+
+
 def stream_update_counts_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct messages and distinct transactions per UTC change day and operation.
 
     Two stateful streams read the feed: one de-duplicates message ids and counts them,
     the other de-duplicates (day, op, transaction) and counts those. No watermark is
     set, so a message however late still counts in its own day. Both keep complete
-    results, which are small (days x operations), in tables rewritten each batch.
+    results, which are small (days x operations), appended as a new version per batch.
     """
     root = job_dir(spark, "update_counts_by_day", data_dir, out_dir)
     feed = stream_source(spark, data_dir, "transaction_updates")
@@ -60,14 +68,14 @@ def stream_update_counts_by_day(spark: SparkSession, data_dir: str, out_dir: str
             .groupBy("change_day", "op").agg(F.count(F.lit(1)).alias("messages")))
     txs = (feed.select(day, "op", "transaction_id").dropDuplicates(["change_day", "op", "transaction_id"])
            .groupBy("change_day", "op").agg(F.count(F.lit(1)).alias("transactions")))
-    q1 = _run(msgs.writeStream.outputMode("complete").foreachBatch(_overwrite(f"{root}/messages"))
+    q1 = _run(msgs.writeStream.outputMode("complete").foreachBatch(_append_version(f"{root}/messages"))
               .option("checkpointLocation", f"{root}/_progress/messages"), wait=False)
-    q2 = _run(txs.writeStream.outputMode("complete").foreachBatch(_overwrite(f"{root}/transactions"))
+    q2 = _run(txs.writeStream.outputMode("complete").foreachBatch(_append_version(f"{root}/transactions"))
               .option("checkpointLocation", f"{root}/_progress/transactions"), wait=False)
     q1.awaitTermination()
     q2.awaitTermination()
-    m = spark.read.parquet(f"{root}/messages")
-    t = spark.read.parquet(f"{root}/transactions")
+    m = latest_version(spark, f"{root}/messages")
+    t = latest_version(spark, f"{root}/transactions")
     return m.join(t, ["change_day", "op"], "full_outer").select(
         "change_day", "op", F.coalesce("messages", F.lit(0)).alias("messages"),
         F.coalesce("transactions", F.lit(0)).alias("transactions"))
@@ -97,8 +105,8 @@ def refresh_cleaned_transactions(spark: SparkSession, data_dir: str, out_dir: st
         cleaned = _clean_state_rows(winners).persist()
         table.write_changes(cleaned, batch_id)
         bad = cleaned.where((F.col("op") == "upsert") & F.col("instance_date").isNull())
-        bad.select("transaction_id", "changed_at", "update_id").write.mode("overwrite").parquet(
-            f"{root}/quarantine/batch_id={batch_id}")
+        bad.select("transaction_id", "changed_at", "update_id").withColumn("batch_id", F.lit(batch_id)) \
+            .write.mode("append").partitionBy("batch_id").parquet(f"{root}/quarantine")
         cleaned.unpersist()
 
     feed = stream_source(spark, data_dir, "transaction_updates")
@@ -119,18 +127,18 @@ def stream_market_stats_from_updates(spark: SparkSession, data_dir: str, out_dir
 
     The raw snapshot is a change-log table; after each micro-batch the statistics are
     recomputed from the current content (the trim bounds are global, so they must be)
-    and the statistics table is rewritten.
+    and appended as the statistics table's newest version.
     """
     root = job_dir(spark, "market_stats", data_dir, out_dir)
     table = ChangeLogTable(spark, f"{root}/snapshot")
     stats_path = f"{root}/area_quarter_mean_price"
 
-    def publish() -> None:
+    def publish(version: int) -> None:
         raw = table.current().select(*EXPORT_NAMES).persist()
         cleaned, _ = clean_job.clean_export(raw)
         priced = market.priced_residential(cleaned)
         kept = market.apply_trim(priced, market.exact_trim_bounds(priced))
-        market.market_mean(kept).write.mode("overwrite").parquet(stats_path)
+        _append_version(stats_path)(market.market_mean(kept), version)
         raw.unpersist()
 
     if not table.has_base():
@@ -138,13 +146,13 @@ def stream_market_stats_from_updates(spark: SparkSession, data_dir: str, out_dir
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         table.write_changes(merge.latest_messages(batch, "transaction_id", EXPORT_NAMES), batch_id)
-        publish()
+        publish(batch_id)
 
     feed = stream_source(spark, data_dir, "transaction_updates")
     _run(feed.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{root}/_progress"))
     if not table.exists(stats_path):
-        publish()
-    return spark.read.parquet(stats_path).select(*market.MARKET_KEYS, "area_mean_price", "transactions")
+        publish(-1)
+    return latest_version(spark, stats_path).select(*market.MARKET_KEYS, "area_mean_price", "transactions")
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
