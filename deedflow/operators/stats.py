@@ -267,16 +267,17 @@ def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "p
         agg = (base.rollup(*by) if rollup else base.groupBy(*by)).agg(*aggs)
     else:
         agg = base.agg(*aggs)
-    ybar = F.col("_sy") / F.col("_w")
+    ybar = F.try_divide(F.col("_sy"), F.col("_w"))
     # Moment form of SST: one pass, no join back to a group mean. An SST within
     # rounding of zero counts as a constant label.
     sst = F.col("_syy") - F.col("_w") * ybar * ybar
     return agg.select(
         *by,
         F.col("_w").alias("rows"),
-        F.sqrt(F.col("_sse") / F.col("_w")).alias("rmse"),
-        (F.col("_sae") / F.col("_w")).alias("mae"),
-        F.when(sst > F.lit(1e-12) * F.col("_syy"), F.lit(1.0) - F.col("_sse") / sst).otherwise(F.lit(0.0)).alias("r2"),
+        F.sqrt(F.try_divide(F.col("_sse"), F.col("_w"))).alias("rmse"),
+        F.try_divide(F.col("_sae"), F.col("_w")).alias("mae"),
+        F.when(sst > F.lit(1e-12) * F.col("_syy"), F.lit(1.0) - F.try_divide(F.col("_sse"), sst))
+        .otherwise(F.lit(0.0)).alias("r2"),
         F.col("_sse").alias("sse"),
         sst.alias("sst"),
     )

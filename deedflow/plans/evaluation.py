@@ -35,7 +35,7 @@ def cv_parallelism(rows: int) -> int:
 # Model presets: name -> fit function on a training frame with a ``fv`` vector.
 MODELS: dict[str, Callable] = {
     "decision_tree": lambda train: trees.fit_tree(train, max_depth=6, seed=42),
-    "bagging": lambda train: trees.fit_bagging(train, n_models=5, max_depth=6, seed=42),
+    "bagging": lambda train: trees.fit_bagging(train, n_models=5, max_depth=6, seed=42, parallelism=1),
     "gradient_boosting": lambda train: trees.fit_boosting(train, rounds=10, rate=0.1, max_depth=5, seed=42),
     "gradient_boosting_light": lambda train: trees.fit_boosting(
         train, rounds=5, rate=0.1, max_depth=4, subsample=0.4, seed=42),
@@ -46,11 +46,17 @@ _FRAME_VEC_MEMO: dict[str, DataFrame] = {}
 
 
 def vector_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model frame with an ML vector column, persisted for repeated fitting."""
+    """The model frame with an ML vector column, persisted for repeated fitting.
+
+    Adaptive execution may have coalesced a small frame into very few partitions; the
+    learners scan it many times, so it is spread (by row id) over at least as many
+    partitions as the cluster runs tasks at once, and never fewer than it had.
+    """
     key = cleaned_path(spark, data_dir)
     if key not in _FRAME_VEC_MEMO:
         frame = model_frame(spark, data_dir).frame
-        _FRAME_VEC_MEMO[key] = trees.with_vector(frame).persist()
+        parts = max(spark.sparkContext.defaultParallelism, frame.rdd.getNumPartitions())
+        _FRAME_VEC_MEMO[key] = trees.with_vector(frame.repartition(parts, "row_id")).persist()
     return _FRAME_VEC_MEMO[key]
 
 
@@ -59,7 +65,13 @@ def oof_predictions(spark: SparkSession, data_dir: str, model_name: str) -> Data
     key = (cleaned_path(spark, data_dir), model_name)
     if key not in _OOF_MEMO:
         frame = vector_frame(spark, data_dir)
-        par = cv_parallelism(model_frame(spark, data_dir).kept_rows)
+        rows = model_frame(spark, data_dir).kept_rows
+        par = cv_parallelism(rows)
+        if rows <= SMALL_FRAME_ROWS:
+            # Concurrent folds already fill the cores; about two tasks per core in total.
+            target = max(1, -(-2 * spark.sparkContext.defaultParallelism // par))
+            if frame.rdd.getNumPartitions() > target:
+                frame = frame.coalesce(target)
         preds = trees.cross_validate(frame, MODELS[model_name], K_FOLDS, parallelism=par)
         cols = ["row_id", "transaction_id", "fold", "label", "prediction", "sale_year", "sale_quarter"]
         _OOF_MEMO[key] = preds.select(*cols).checkpoint()
@@ -183,7 +195,7 @@ def cv_tree_without_leakage(spark: SparkSession, data_dir: str, parallelism: int
 def compare_models(summary: DataFrame, baseline: str = "decision_tree") -> DataFrame:
     """Add the RMSE gain of every model over the baseline model, in percent."""
     base = F.lit(summary.where(F.col("model_name") == baseline).first()["avg_rmse"])
-    return summary.withColumn("rmse_gain_pct", F.lit(100.0) * (base - F.col("avg_rmse")) / base)
+    return summary.withColumn("rmse_gain_pct", F.lit(100.0) * F.try_divide(base - F.col("avg_rmse"), base))
 
 
 def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:

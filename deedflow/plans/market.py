@@ -101,7 +101,7 @@ def market_momentum(stats_df: DataFrame, entity: str = "area_name", value: str =
     joined = cur.join(prev, F.col(entity).eqNullSafe(F.col("_pe")) & (F.col("_q") == F.col("_pq")), "left")
     return joined.select(
         entity, "sale_year", "sale_quarter", value, "prev_mean_price",
-        ((F.col(value) - F.col("prev_mean_price")) / F.col("prev_mean_price")).alias("area_momentum"),
+        F.try_divide(F.col(value) - F.col("prev_mean_price"), F.col("prev_mean_price")).alias("area_momentum"),
     )
 
 

@@ -138,7 +138,7 @@ def oof_encoding(rows: DataFrame, col: str, fold_col: str = "fold", label: str =
     f = rows.groupBy(fold_col).agg(F.sum(y).alias("_sf"), F.count(F.lit(1)).alias("_nf"))
     tot = rows.agg(F.sum(y).alias("_s"), F.count(F.lit(1)).alias("_n")).first()
     fold_oof = f.select(
-        fold_col, ((F.lit(tot["_s"]) - F.col("_sf")) / (F.lit(tot["_n"]) - F.col("_nf"))).alias("_g"))
+        fold_col, F.try_divide(F.lit(tot["_s"]) - F.col("_sf"), F.lit(tot["_n"]) - F.col("_nf")).alias("_g"))
     val_oof = vf.join(v, col).select(
         col, fold_col,
         F.when(F.col("_nv") - F.col("_nvf") > 0,
