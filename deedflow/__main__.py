@@ -26,6 +26,7 @@ JOBS = {
         profiling.worth_log_decision, profiling.quarantine_rejected_rows, profiling.first_transactions,
         profiling.filter_attrition,
         market.area_quarter_mean_price, market.area_quarter_market_stats, market.area_momentum,
+        market.area_price_index,
         market.unit_price_trim_bounds, market.trim_outliers_approx, market.unit_price_quantiles_approx,
         market.unit_price_summary, market.quarterly_city_market, market.bedroom_price_profile,
         market.procedure_group_volume, market.area_year_volume,

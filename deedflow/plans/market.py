@@ -120,6 +120,28 @@ def area_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_momentum(area_quarter_mean_price(spark, data_dir))
 
 
+def price_index(stats_df: DataFrame, entity: str = "area_name", value: str = "area_mean_price") -> DataFrame:
+    """``value`` as an index per entity: 100 at the entity's first quarter, scaled from there.
+
+    The base is found with a partially aggregated ``min_by`` over the statistics table,
+    so no window has to hold an entity's history; the NULL entity is its own series.
+    """
+    qi = F.col("sale_year") * 4 + F.col("sale_quarter")
+    base = stats_df.groupBy(F.col(entity).alias("_e")).agg(
+        F.min_by(F.struct(F.col("sale_year").alias("base_year"), F.col("sale_quarter").alias("base_quarter"),
+                          F.col(value).alias("_base")), qi).alias("_b"))
+    joined = stats_df.join(base, F.col(entity).eqNullSafe(F.col("_e")), "inner")
+    return joined.select(
+        entity, "sale_year", "sale_quarter", value, F.col("_b.base_year").alias("base_year"),
+        F.col("_b.base_quarter").alias("base_quarter"),
+        (F.lit(100.0) * F.try_divide(F.col(value), F.col("_b._base"))).alias("price_index"))
+
+
+def area_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's trimmed mean residential price per square metre, indexed to 100 at its first quarter."""
+    return price_index(area_quarter_mean_price(spark, data_dir))
+
+
 def unit_price_trim_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact trim bounds with the priced rows before and after the trim."""
     priced = priced_residential(cleaned_table(spark, data_dir))
@@ -273,6 +295,18 @@ SELECT c.area_name, c.sale_year, c.sale_quarter, c.area_mean_price,
 FROM s c LEFT JOIN s p ON c.area_name IS NOT DISTINCT FROM p.area_name AND p.qi = c.qi - 1
 """
 
+AREA_PRICE_INDEX_SQL = KEPT_ROWS_CTE + """,
+s AS (SELECT area_name, sale_year, sale_quarter, avg(label) AS area_mean_price
+      FROM kept GROUP BY area_name, sale_year, sale_quarter),
+b AS (SELECT area_name, arg_min(sale_year, sale_year * 4 + sale_quarter) AS base_year,
+             arg_min(sale_quarter, sale_year * 4 + sale_quarter) AS base_quarter,
+             arg_min(area_mean_price, sale_year * 4 + sale_quarter) AS base_price
+      FROM s GROUP BY area_name)
+SELECT s.area_name, s.sale_year, s.sale_quarter, s.area_mean_price, b.base_year, b.base_quarter,
+       100.0 * s.area_mean_price / b.base_price AS price_index
+FROM s JOIN b ON s.area_name IS NOT DISTINCT FROM b.area_name
+"""
+
 UNIT_PRICE_TRIM_BOUNDS_SQL = KEPT_ROWS_CTE + """
 SELECT (SELECT count(*) FROM priced) AS rows_before, lo AS lower_bound, hi AS upper_bound,
        (SELECT count(*) FROM kept) AS rows_after
