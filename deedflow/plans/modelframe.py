@@ -9,6 +9,7 @@ lineage.
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,6 @@ from deedflow.operators import sampling, stats
 from deedflow.operators.features import (
     ENCODED_COLUMNS, ONE_HOT_COLUMNS, MarketFeatures, MarketFeaturesModel, category_index_table, one_hot_slots)
 from deedflow.plans import market
-import math
-
 from deedflow.plans.cleaning import CLEANED_TRANSACTIONS_CTE, cleaned_path, cleaned_table
 
 log = logging.getLogger(__name__)
