@@ -66,7 +66,17 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Seq
         F.array(*[F.col("_b")[2 * i] for i in range(k)]).alias("_nlo"),
         F.array(*[F.col("_b")[2 * i + 1] for i in range(k)]).alias("_nhi"),
     )
-    state = _narrow(vals, _small(state, by), by, k)
+    state = _materialize(state, by)
+    largest = state.agg(F.max("n")).first()[0] or 0
+    # A sketch bracket spans at most about 8 n / accuracy distinct values. When that
+    # fits in a band, one pass both counts the values below the bracket and ranks the
+    # ones inside it; a bracket that turns out to miss its rank sends the whole
+    # computation down the counting path below.
+    if 8 * largest / accuracy <= max_band_rows:
+        direct = _direct(vals, state, by, k)
+        if direct is not None:
+            return direct
+    state = _narrow(vals, state, by, k)
     for _ in range(max_passes):
         widest = state.agg(F.max(F.array_max("_band"))).first()[0]
         if widest is None or widest <= max_band_rows:
@@ -75,6 +85,54 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Seq
     return _finish(vals, state, by, k)
 
 
+def _materialize(state: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Small per-group state, computed once: a local relation, or a checkpoint when grouped."""
+    if not by:
+        return _small(state, by)
+    checkpoint_root(state.sparkSession)
+    return state.checkpoint()
+
+
+def _direct(vals: DataFrame, state: DataFrame, by: Sequence[str], k: int) -> DataFrame | None:
+    """One-pass exact answer from the sketch brackets, or None when a bracket misses its rank."""
+    joined = join_groups(vals, state, by)
+    tag = F.explode(F.filter(
+        F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.struct(
+            i.alias("i"), F.try_element_at("_r", i + 1).alias("r"),
+            (F.col("_v") < F.try_element_at("_nlo", i + 1)).alias("below"),
+            F.try_element_at("_nhi", i + 1).alias("hi"))),
+        lambda t: F.col("_v") <= t["hi"],
+    )).alias("_t")
+    rows = joined.select(*by, "_v", tag).select(
+        *by, F.col("_t.i").alias("_i"), F.col("_t.r").alias("_r"),
+        F.when(~F.col("_t.below"), F.col("_v")).alias("_bv"))
+    # Values below the bracket collapse into one NULL row per (group, index), ranked first.
+    per_value = rows.groupBy(*by, "_i", "_r", "_bv").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*by, "_i").orderBy(F.col("_bv").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, 0)
+    ranked = per_value.withColumn("_cum", F.sum("_c").over(w))
+    picked = ranked.groupBy(*by, "_i").agg(
+        F.first("_r").alias("_r"),
+        F.coalesce(F.sum(F.when(F.col("_bv").isNull(), F.col("_c"))), F.lit(0)).alias("_below"),
+        F.max("_cum").alias("_total"),
+        F.min(F.when(F.col("_bv").isNotNull() & (F.col("_cum") >= F.col("_r")), F.col("_bv"))).alias("_q"),
+    ).withColumn("_ok", (F.col("_below") < F.col("_r")) & (F.col("_total") >= F.col("_r")))
+    picked = _materialize(picked, by) if by else picked.sparkSession.createDataFrame(picked.collect(), picked.schema)
+    groups = state.count() if by else 1
+    good = picked.where(F.col("_ok")).count()
+    if good != groups * k:
+        return None
+    pivots = [F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"q{i}") for i in range(k)]
+    wide = picked.groupBy(*by).agg(*pivots) if by else picked.agg(*pivots)
+    if by:
+        out = join_groups(state.select(*by, "n"), wide, by)
+    else:
+        row = wide.first()
+        out = state.select("n", *[F.lit(row[f"q{i}"] if row else None).cast("double").alias(f"q{i}")
+                                  for i in range(k)])
+    return out.select(*by, "n", *[f"q{i}" for i in range(k)])
+
+
 def _band_rows(vals: DataFrame, state: DataFrame, by: Sequence[str], k: int, extra=()) -> DataFrame:
     """Values inside their group's current bracket, one row per (value, probability index)."""
     joined = join_groups(vals, state, by)
