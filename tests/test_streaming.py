@@ -63,3 +63,49 @@ def test_update_counts_count_each_message_once(spark):
     exp = upd.groupBy(utc_date(F.col("changed_at")).alias("change_day"), "op").agg(
         F.count_distinct("update_id").alias("messages"), F.count_distinct("transaction_id").alias("transactions"))
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in exp.collect()])
+
+
+def test_market_stats_stream_restarts_to_the_batch_result(spark):
+    root, parts = _staged_dataset(spark)
+    out = tempfile.mkdtemp(prefix="run-out-")
+    _write_part(parts, root, 1)
+    feeds.stream_market_stats_from_updates(spark, root, out)
+    _write_part(parts, root, 0)
+    _write_part(parts, root, 2)
+    # Part 1 again: repeats and late arrivals must resolve like the batch merge.
+    _write_part(parts, root, 1)
+    streamed = feeds.stream_market_stats_from_updates(spark, root, out)
+    snapshot = merge.apply_updates(
+        tables.read_export(spark, root).dropDuplicates(["transaction_id"]).select(*EXPORT_NAMES),
+        tables.read_updates(spark, root), "transaction_id", EXPORT_NAMES)
+    from deedflow.plans import market
+
+    cleaned, _ = cleaning.clean_export(snapshot)
+    priced = market.priced_residential(cleaned)
+    expected = market.market_mean(market.apply_trim(priced, market.exact_trim_bounds(priced)))
+    cols = market.MARKET_KEYS + ["area_mean_price", "transactions"]
+    assert_same_rows([tuple(r) for r in streamed.select(*cols).collect()],
+                     [tuple(r) for r in expected.select(*cols).collect()])
+
+
+def test_request_scoring_stream_scores_each_request_once(spark):
+    from deedflow.plans import requests
+
+    src = sf_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="run-req-")
+    for name in ("land_transactions", "transaction_updates", "area_codes", "procedure_codes"):
+        tables.read_table(spark, src, name).write.parquet(os.path.join(root, f"{name}.parquet"))
+    reqs = tables.read_requests(spark, src).withColumn("_part", F.pmod(F.col("request_id"), F.lit(2)))
+    target = os.path.join(root, "valuation_requests.parquet")
+    out = tempfile.mkdtemp(prefix="run-out-")
+    reqs.where("_part = 0").drop("_part").write.mode("append").parquet(target)
+    feeds.stream_score_requests(spark, root, out)
+    reqs.where("_part = 1").drop("_part").write.mode("append").parquet(target)
+    # The first half again: a request delivered twice must not be scored twice.
+    reqs.where("_part = 0").drop("_part").write.mode("append").parquet(target)
+    streamed = feeds.stream_score_requests(spark, root, out).collect()
+    ids = [r["request_id"] for r in streamed]
+    assert len(ids) == len(set(ids))
+    batch = {r["request_id"]: r["price_per_sqm_estimate"]
+             for r in requests.score_requests(requests.clean_valuation_requests(spark, root), spark, root).collect()}
+    assert {r["request_id"]: r["price_per_sqm_estimate"] for r in streamed} == batch
