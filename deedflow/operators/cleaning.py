@@ -71,11 +71,13 @@ def fill_defaults(df: DataFrame, defaults: dict[str, str] | None = None) -> Data
     return df.fillna(present) if present else df
 
 
-def usage_flags(df: DataFrame, col: str = "property_usage") -> DataFrame:
-    """Replace usage text with seven independent 0/1 flags."""
+def usage_flags(df: DataFrame, col: str = "property_usage", keywords=text.USAGE_FLAGS,
+                core=text.CORE_USAGE_FLAGS) -> DataFrame:
+    """Replace usage text with independent 0/1 flags, one per (flag, keyword), plus
+    ``is_other_usage`` (text contains "other", or none of the ``core`` flags is set)."""
     if col not in df.columns:
         return df
-    return df.withColumns(text.usage_flag_columns(F.col(col))).drop(col)
+    return df.withColumns(text.usage_flag_columns(F.col(col), keywords, core)).drop(col)
 
 
 def parse_rooms(df: DataFrame, col: str = "rooms") -> DataFrame:

@@ -175,3 +175,30 @@ def standardize(df: DataFrame, means: list[float], scales: list[float], features
     else:
         expr = F.transform(F.col(features), lambda x, i: (x - F.element_at(m, i + 1)) / F.element_at(s, i + 1))
     return df.withColumn(out or features, expr)
+
+
+def index_categories(df: DataFrame, cols=ONE_HOT_COLUMNS) -> DataFrame:
+    """Category index tables of ``cols`` (frequency order, ties by text, NULL bucket last)."""
+    return category_index_table(df, cols)
+
+
+def one_hot(df: DataFrame, cols=ONE_HOT_COLUMNS, categories: dict[str, list[str]] | None = None,
+            suffix: str = "_onehot") -> DataFrame:
+    """Add a 0/1 array per column with one slot per known value; NULL and unseen set none.
+
+    Without ``categories`` the values are indexed from ``df`` itself (frequency order).
+    """
+    if categories is None:
+        idx = category_index_table(df, cols).where(F.col("value").isNotNull()) \
+            .orderBy("column_name", "category_index").collect()
+        categories = {c: [r["value"] for r in idx if r["column_name"] == c] for c in cols}
+    return df.withColumns({f"{c}{suffix}": F.array(*one_hot_slots(c, categories[c])) if categories[c]
+                           else F.array().cast("array<double>") for c in cols})
+
+
+def assemble_features(df: DataFrame, numeric: list[str], arrays: list[str] = (), output: str = "features",
+                      fill: float = 0.0) -> DataFrame:
+    """Concatenate numeric columns (NULL as ``fill``) and array blocks into one double array."""
+    parts = [F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(fill)) for c in numeric])]
+    parts += [F.col(a).cast("array<double>") for a in arrays]
+    return df.withColumn(output, F.concat(*parts))

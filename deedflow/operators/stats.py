@@ -339,3 +339,12 @@ def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "p
         F.col("_sse").alias("sse"),
         sst.alias("sst"),
     )
+
+
+def quantiles(df: DataFrame, col: str, probs: Sequence[float], rel_error: float = 0.001,
+              by: Sequence[str] = ()) -> DataFrame:
+    """Quantiles that are observed values: sketch-based with rank error ``rel_error * n``,
+    or exact discrete percentiles when ``rel_error`` is 0. NULL and NaN are ignored."""
+    if rel_error and rel_error > 0:
+        return approx_percentiles(df, col, probs, rel_error, by)
+    return exact_percentiles(df, col, probs, by)

@@ -94,6 +94,14 @@ def summarize_folds(per_fold: DataFrame) -> DataFrame:
     )
 
 
+def fold_summary(per_fold: DataFrame, by: str = "model_name") -> DataFrame:
+    """Mean and population deviation of fold metrics per ``by`` (see ``summarize_folds``)."""
+    if by != "model_name":
+        per_fold = per_fold.withColumnRenamed(by, "model_name")
+    out = summarize_folds(per_fold)
+    return out.withColumnRenamed("model_name", by) if by != "model_name" else out
+
+
 def _cv_summary(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
     return summarize_folds(fold_metrics(oof_predictions(spark, data_dir, model_name), model_name))
 

@@ -88,6 +88,11 @@ def market_stats(kept: DataFrame, keys=MARKET_KEYS, value: str = "label") -> Dat
         *keys, "area_mean_price", "area_median_price", "area_transaction_count")
 
 
+def market_median_volume(kept: DataFrame, keys=MARKET_KEYS, value: str = "label") -> DataFrame:
+    """Exact median and row count per key group (the median and volume history columns)."""
+    return market_stats(kept, keys, value).select(*keys, "area_median_price", "area_transaction_count")
+
+
 def market_momentum(stats_df: DataFrame, entity: str = "area_name", value: str = "area_mean_price") -> DataFrame:
     """Change of ``value`` against the same entity's immediately preceding calendar quarter.
 

@@ -55,6 +55,13 @@ def build_frame(kept: DataFrame, features: MarketFeatures | None = None) -> tupl
     return sampling.add_row_id(framed.select(*cols)), fm
 
 
+def build_features(clean: DataFrame) -> tuple[DataFrame, MarketFeaturesModel]:
+    """Cleaned rows -> trimmed residential model frame and its fitted feature model."""
+    priced = market.priced_residential(clean)
+    kept = market.apply_trim(priced, market.exact_trim_bounds(priced))
+    return build_frame(kept)
+
+
 def model_frame(spark: SparkSession, data_dir: str) -> ModelFrame:
     """The model frame of a dataset, built once per cleaned table in this process."""
     key = cleaned_path(spark, data_dir)

@@ -127,3 +127,19 @@ def test_filter_attrition_operator(spark):
     rows = filter_attrition(df, [("small", F.col("x") < 6), ("even", F.col("x") % 2 == 0)]).collect()
     assert [(r["rows_before"], r["rows_after"], r["rows_removed"]) for r in rows] == [(10, 6, 4), (6, 3, 3)]
     assert rows[0]["pct_removed"] == 40.0
+
+
+def test_one_hot_and_assembly(spark):
+    from deedflow.operators import features as FE
+
+    df = spark.createDataFrame([("b", 1.0), ("b", None), ("a", 2.0), (None, 3.0)], "reg_type string, x double")
+    out = FE.assemble_features(FE.one_hot(df, ["reg_type"]), ["x"], ["reg_type_onehot"]).collect()
+    assert [r["features"] for r in out] == [[1.0, 1.0, 0.0], [0.0, 1.0, 0.0], [2.0, 0.0, 1.0], [3.0, 0.0, 0.0]]
+
+
+def test_quantiles_dispatch(spark):
+    from deedflow.operators.stats import quantiles
+
+    df = spark.createDataFrame([(float(i),) for i in range(1, 101)], "v double")
+    assert quantiles(df, "v", [0.5], rel_error=0).first()["q0"] == 50.0
+    assert abs(quantiles(df, "v", [0.5], rel_error=0.01).first()["q0"] - 50.0) <= 1.0
