@@ -73,7 +73,14 @@ def holdout_split(df: DataFrame, key: str = "transaction_id", fraction: float =
     return df.withColumn(split_col, split_label(key, fraction, seed))
 
 
-def add_row_id(df: DataFrame, col: str = "row_id") -> DataFrame:
-    """Unique 64-bit row ids, fixed by a reliable checkpoint so recomputation cannot change them."""
+def add_row_id(df: DataFrame, col: str = "row_id", key_cols: list[str] | None = None) -> DataFrame:
+    """Unique row ids.
+
+    With ``key_cols`` naming a unique key, the id is that key joined as text, which is
+    stable by construction. Otherwise 64-bit ids come from ``monotonically_increasing_id``
+    and a reliable checkpoint fixes them, so recomputation cannot change them.
+    """
+    if key_cols:
+        return df.withColumn(col, F.concat_ws("|", *[F.col(c).cast("string") for c in key_cols]))
     checkpoint_root(df.sparkSession)
     return df.withColumn(col, F.monotonically_increasing_id()).checkpoint(eager=True)

@@ -8,6 +8,7 @@ summaries and error reports are aggregates over them.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -179,25 +180,30 @@ def cv_tree_without_leakage(spark: SparkSession, data_dir: str, parallelism: int
     unseen values behaving like NULL.
     """
     priced = sampling.assign_folds(market.priced_residential(cleaned_table(spark, data_dir))).persist()
+    held: list[DataFrame] = [priced]
 
     def one(f: int) -> DataFrame:
         train_all, test = sampling.fold_split(priced, f)
         kept = market.apply_trim(train_all, market.exact_trim_bounds(train_all))
         fm = MarketFeatures().fit(kept)
         train = trees.with_vector(fm.transform(kept)).persist()
+        held.append(train)
         model = trees.fit_tree(train, max_depth=6, seed=42)
         scored = model(trees.with_vector(fm.transform(test)), "prediction")
         return fold_metrics(scored.select("fold", "label", "prediction"), "decision_tree_no_leakage")
 
-    from concurrent.futures import ThreadPoolExecutor
-
     par = parallelism or cv_parallelism(market.dataset_bounds(spark, data_dir).rows_before)
-    with ThreadPoolExecutor(max_workers=par) as pool:
-        parts = list(pool.map(one, range(K_FOLDS)))
-    per_fold = parts[0]
-    for p in parts[1:]:
-        per_fold = per_fold.unionByName(p)
-    return summarize_folds(per_fold.checkpoint())
+    try:
+        with ThreadPoolExecutor(max_workers=par) as pool:
+            parts = list(pool.map(one, range(K_FOLDS)))
+        per_fold = parts[0]
+        for p in parts[1:]:
+            per_fold = per_fold.unionByName(p)
+        per_fold = per_fold.checkpoint()
+    finally:
+        for frame in held:
+            frame.unpersist()
+    return summarize_folds(per_fold)
 
 
 def compare_models(summary: DataFrame, baseline: str = "decision_tree") -> DataFrame:
