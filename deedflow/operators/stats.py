@@ -8,9 +8,11 @@ value of rank ceil(p * n) (rank 1 is the smallest).
 task. A mergeable quantile sketch (``percentile_approx``, partially aggregated on the
 map side) first brackets the target rank of every group within a rank error of
 n / accuracy. One more pass counts the values below the bracket, and only the values
-inside it are pre-aggregated by value and ranked with a window. The result is exact;
-the sketch only decides how little data the exact step must look at, so a group that
-holds a third of all rows costs a narrow band, not a third of the table in one task.
+inside it are pre-aggregated by value and ranked with a window. When brackets are
+small enough both happen in that one pass; when they are not, further sketch passes
+over the bracketed values narrow them first. The result is exact; the sketch only
+decides how little data the exact step must look at, so a group that holds a third of
+all rows costs a narrow band, not a third of the table in one task.
 """
 
 from __future__ import annotations
