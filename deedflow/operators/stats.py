@@ -257,8 +257,12 @@ def global_percentiles(df: DataFrame, value: str, probs: Sequence[float],
 
 def approx_percentiles(df: DataFrame, value: str, probs: Sequence[float],
                        rel_error: float = 0.001, by: Sequence[str] = ()) -> DataFrame:
-    """Sketch-based percentiles with rank error at most ``rel_error * n``; observed values only."""
-    accuracy = max(1, int(round(1.0 / rel_error)))
+    """Sketch-based percentiles with rank error at most ``rel_error * n``; observed values only.
+
+    The sketch runs at half the requested error, which keeps the answer inside the
+    bound with room to spare after partial sketches from many partitions are merged.
+    """
+    accuracy = max(1, int(round(2.0 / rel_error)))
     vals = _clean_values(df, value, list(by))
     aggs = [F.count("_v").alias("n"), F.percentile_approx("_v", [float(p) for p in probs], accuracy).alias("_q")]
     out = vals.groupBy(*by).agg(*aggs) if by else vals.agg(*aggs)
@@ -292,8 +296,11 @@ def trim_outliers(df: DataFrame, value: str, lo: float = 0.01, hi: float = 0.99,
     return df.where(F.col(value).between(F.lit(a), F.lit(b)))
 
 
-def summary_stats(df: DataFrame, value: str, median_accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """One row: rows, min, max, mean, sketch median and sample standard deviation."""
+def summary_stats(df: DataFrame, value: str, median_accuracy: int = 2 * DEFAULT_ACCURACY) -> DataFrame:
+    """One row: rows, min, max, mean, sketch median and sample standard deviation.
+
+    The median's rank error is at most n / ``median_accuracy`` (n / 20000 by default).
+    """
     v = F.col(value)
     return df.where(v.isNotNull()).agg(
         F.count(v).alias("rows"),
