@@ -98,3 +98,16 @@ def test_fold_summary(spark):
     df = spark.createDataFrame([("m", 1.0, 1.0, 0.5), ("m", 3.0, 2.0, 0.7)], "model_name string, rmse double, mae double, r2 double")
     r = summarize_folds(df).first()
     assert r["avg_rmse"] == 2.0 and r["std_rmse"] == 1.0
+
+
+def test_compare_models_and_fold_summary_by_column(spark):
+    from deedflow.plans.evaluation import compare_models, fold_summary
+
+    per_fold = spark.createDataFrame(
+        [("tree", 4.0, 2.0, 0.5), ("tree", 6.0, 3.0, 0.7), ("bag", 3.0, 2.0, 0.8), ("bag", 5.0, 2.0, 0.6)],
+        "learner string, rmse double, mae double, r2 double")
+    summary = fold_summary(per_fold, by="learner")
+    assert {r["learner"]: r["avg_rmse"] for r in summary.collect()} == {"tree": 5.0, "bag": 4.0}
+    gains = {r["model_name"]: r["rmse_gain_pct"]
+             for r in compare_models(summary.withColumnRenamed("learner", "model_name"), "tree").collect()}
+    assert gains == {"tree": 0.0, "bag": 20.0}
