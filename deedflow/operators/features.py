@@ -21,6 +21,20 @@ ONE_HOT_COLUMNS = ["property_type", "property_sub_type", "reg_type", "procedure_
 MAX_ONE_HOT_WIDTH = 5000
 
 
+def collect_categories(index: DataFrame, cols, max_width: int = MAX_ONE_HOT_WIDTH) -> dict[str, list[str]]:
+    """Ordered non-NULL values per column from an index table, after checking their number.
+
+    The values set the feature width, so they come to the driver; the check keeps that
+    bounded.
+    """
+    known = index.where(F.col("value").isNotNull())
+    width = known.count()
+    if width > max_width:
+        raise ValueError(f"one-hot width {width} exceeds the limit of {max_width}")
+    rows = known.orderBy("column_name", "category_index").collect()
+    return {c: [r["value"] for r in rows if r["column_name"] == c] for c in cols}
+
+
 def category_counts(rows: DataFrame, cols=ONE_HOT_COLUMNS) -> DataFrame:
     """(column_name, value, transactions) for every column and value, NULL included."""
     pairs = rows.select(F.explode(F.array(*[
@@ -116,12 +130,8 @@ class MarketFeatures:
             .withColumnRenamed(c, f"_e_{c}")
             for c in ENCODED_COLUMNS
         }
-        idx = category_index_table(rows, ONE_HOT_COLUMNS).where(F.col("value").isNotNull())
-        width = idx.count()
-        if width > self.max_width:
-            raise ValueError(f"one-hot width {width} exceeds the limit of {self.max_width}")
-        collected = idx.orderBy("column_name", "category_index").collect()
-        categories = {c: [r["value"] for r in collected if r["column_name"] == c] for c in ONE_HOT_COLUMNS}
+        categories = collect_categories(category_index_table(rows, ONE_HOT_COLUMNS), ONE_HOT_COLUMNS,
+                                        self.max_width)
         names = list(NUMERIC_FEATURES) + ["area_mean_price"] + [f"{c}_encoded" for c in ENCODED_COLUMNS]
         for c in ONE_HOT_COLUMNS:
             names += [f"{c}={v}" for v in categories[c]]
@@ -189,9 +199,7 @@ def one_hot(df: DataFrame, cols=ONE_HOT_COLUMNS, categories: dict[str, list[str]
     Without ``categories`` the values are indexed from ``df`` itself (frequency order).
     """
     if categories is None:
-        idx = category_index_table(df, cols).where(F.col("value").isNotNull()) \
-            .orderBy("column_name", "category_index").collect()
-        categories = {c: [r["value"] for r in idx if r["column_name"] == c] for c in cols}
+        categories = collect_categories(category_index_table(df, cols), cols)
     return df.withColumns({f"{c}{suffix}": F.array(*one_hot_slots(c, categories[c])) if categories[c]
                            else F.array().cast("array<double>") for c in cols})
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from deedflow.functions.hashing import keyed_uniform, poisson_draws
 from deedflow.operators import sampling, stats
 from deedflow.operators.features import (
-    ENCODED_COLUMNS, ONE_HOT_COLUMNS, MarketFeatures, MarketFeaturesModel, category_index_table, one_hot_slots)
+    ENCODED_COLUMNS, ONE_HOT_COLUMNS, MarketFeatures, MarketFeaturesModel, category_index_table, collect_categories,
+    one_hot_slots)
 from deedflow.plans import market
 from deedflow.plans.cleaning import CLEANED_TRANSACTIONS_CTE, cleaned_path, cleaned_table
 
@@ -101,15 +102,14 @@ def build_extended_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     hist = stats.join_groups(hist, mom, market.MARKET_KEYS)
     joined = stats.join_groups(frame, hist.select(
         *market.MARKET_KEYS, "area_median_price", "area_transaction_count", "area_momentum"), market.MARKET_KEYS)
-    idx = category_index_table(kept, EXTENDED_ONE_HOT).where(F.col("value").isNotNull())
-    collected = idx.orderBy("column_name", "category_index").collect()
+    blocks = collect_categories(category_index_table(kept, EXTENDED_ONE_HOT), EXTENDED_ONE_HOT)
     extra = [
         F.col("sale_year").cast("double"), F.col("sale_quarter").cast("double"),
         F.col("area_median_price"), F.col("area_transaction_count").cast("double"),
         F.coalesce(F.col("area_momentum"), F.lit(0.0)),
     ]
     for c in EXTENDED_ONE_HOT:
-        extra += one_hot_slots(c, [r["value"] for r in collected if r["column_name"] == c])
+        extra += one_hot_slots(c, blocks[c])
     return joined.select("row_id", "transaction_id",
                          F.concat(F.col("features"), F.array(*extra)).alias("features"), "label")
 
