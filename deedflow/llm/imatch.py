@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedflow.llm.words import words
 from deedflow.sources.workspace import store
 
 SALTS = 8
@@ -25,8 +26,7 @@ EMPTY = "-" * DIGITS
 
 def _terms(text: Column) -> Column:
     """Distinct lower-case words as 64-bit hashes, sorted; NULL counts as empty."""
-    words = F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[\x20\x09-\x0D]+")
-    return F.array_sort(F.array_distinct(F.transform(F.array_remove(words, ""), lambda w: F.xxhash64(w))))
+    return F.array_sort(F.array_distinct(F.transform(words(text), lambda w: F.xxhash64(w))))
 
 
 def _one_in(share: int, salt: int):
@@ -57,17 +57,17 @@ def fingerprints(docs: DataFrame, lexicon: DataFrame, keys: list[str], text_col:
         F.broadcast(lexicon.withColumn("_known", F.lit(True))), "term", "left")
     kept = found.groupBy(*keys).agg(
         F.first("_whole").alias("_whole"), F.array_sort(F.collect_set(F.when(F.col("_known"), F.col("term")))).alias("_terms"))
-    hashes = []
-    for salt in range(SALTS):
-        subset = F.col("_terms")
-        for share in SHARES:
-            subset = F.filter(subset, _one_in(share, salt))
-            hashes.append(subset)
+    # A step per subset size: each array is then computed once and read by the next step.
+    names = [f"_{salt}_{share}" for share in SHARES for salt in range(SALTS)]
+    wider, steps = ["_terms"] * SALTS, kept
+    for share in SHARES:
+        subsets = [f"_{salt}_{share}" for salt in range(SALTS)]
+        steps = steps.select("*", *(F.filter(w, _one_in(share, salt)).alias(n) for salt, (w, n) in enumerate(zip(wider, subsets))))
+        wider = subsets
     digit = lambda terms: F.when(F.size(terms) == 0, EMPTY).otherwise(
         F.lower(F.right(F.lpad(F.hex(F.xxhash64(terms)), 16, "0"), F.lit(DIGITS))))
-    whole = F.lower(F.lpad(F.hex("_whole"), 16, "0"))
-    return kept.select(*keys, F.concat(
-        F.when(F.size("_terms") == 0, whole).otherwise(F.lit("0" * 16)), *(digit(h) for h in hashes)).alias("fingerprint"))
+    whole = F.when(F.size("_terms") == 0, F.lower(F.lpad(F.hex("_whole"), 16, "0"))).otherwise(F.lit("0" * 16))
+    return steps.select(*keys, F.concat(whole, *map(digit, names)).alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedflow.llm.words import words
+
 #: Names by which notices refer to each licence family.
 FAMILIES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 license"],
@@ -39,9 +41,10 @@ NONE, UNKNOWN = "none", "unknown"
 
 
 def _features(text: Column) -> Column:
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    pairs = F.zip_with(words, F.slice(words, 2, 1_000_000), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.concat(words, F.filter(pairs, lambda p: p.isNotNull()))
+    """Words without punctuation at their ends, and pairs of neighbours."""
+    bare = F.transform(words(text), lambda w: F.btrim(w, F.lit(".,;:()'\"")))
+    pairs = F.zip_with(bare, F.slice(bare, F.lit(2), F.greatest(F.size(bare) - 1, F.lit(0))), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.concat(bare, F.array_compact(pairs))
 
 
 def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -78,7 +81,7 @@ class LicenceClassifier:
     def classify(self, rows: DataFrame) -> DataFrame:
         """``rows`` (with ``text``) that hold a licence notice, with ``family``, ``probability`` and ``template_share``."""
         templates = F.create_map(*(x for f, names in FAMILIES.items() for x in (
-            F.lit(f), F.array(*(F.split(F.lower(F.lit(n)), r"[^\p{L}\p{N}]+") for n in names)))))
+            F.lit(f), F.array(*(F.array(*map(F.lit, n.lower().replace(",", "").split())) for n in names)))))
         scored = self._scored(self.hashing.transform(rows.withColumn("terms", _features(F.col("text"))))).filter("best > 0")
         guess = F.element_at(F.array(*map(F.lit, self.labels)), F.col("best") + 1)
         share = F.array_max(F.transform(F.element_at(templates, F.col("guess")), lambda t: F.size(
