@@ -33,9 +33,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     sizes = keys.groupBy("size").count().filter("count > 1").select("size")
     starts = keys.groupBy("size", "start").count().filter("count > 1").join(sizes, "size", "left_semi").select(
         "size", "start", F.lit(True).alias("open"))
+    # Texts that are settled already carry their id as key, so they spread over all tasks.
     hashed = rows.join(starts, ["size", "start"], "left").select(
-        "id", "body", F.when(F.col("open"), F.sha2(F.encode("body", "UTF-8"), 256)).alias("digest"))
-    groups = hashed.filter("digest is not null").groupBy("digest").agg(
+        "id", "body", "open", F.when(F.col("open"), F.sha2(F.encode("body", "UTF-8"), 256)).otherwise(
+            F.col("id").cast("string")).alias("digest"))
+    groups = hashed.filter("open").groupBy("digest").agg(
         F.min("id").alias("keep_id"), F.count("*").alias("n")).filter("n > 1")
     return hashed.join(groups, "digest", "left").select(
         F.col("id").alias(id_col), F.coalesce("keep_id", "id").alias("keep_id"),
