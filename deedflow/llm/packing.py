@@ -25,7 +25,7 @@ from deedflow.sources.workspace import store
 CAPACITY = 2048
 VOCABULARY = "byte_bpe_50k.json"
 #: Places where every split pattern of a byte-level tokenizer starts a new word.
-_WORDS = re.compile(r"(?<=[\w.,])(?= \w)")
+_WORDS = re.compile(r"(?<=[^\W_])(?=[.,])|(?<=[\w.,])(?= \w)")
 _PIECE = "id long, piece int, start long, length long, ids_crc32 long"
 
 
