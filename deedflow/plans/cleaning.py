@@ -9,23 +9,19 @@ pass that counts the rows dropped by that rule.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.functions import dates
+from deedflow.functions import dates, text
 from deedflow.operators import cleaning as C
 from deedflow.sources import tables, workspace
+from deedflow.sources.schemas import EXPORT_NAMES
 
 log = logging.getLogger(__name__)
 
-CATEGORY_COLUMNS = ["trans_group", "property_type", "property_usage", "reg_type", "area_name"]
-ID_COLUMNS = ["procedure_id", "trans_group_id", "property_type_id", "property_sub_type_id",
-              "reg_type_id", "area_id"]
-DETAIL_COLUMNS = ["building_name", "project_number", "project_name"]
-SIDE_COLUMNS = ["rent_value", "meter_rent_price", "no_of_parties_role_1", "no_of_parties_role_2",
-                "no_of_parties_role_3", "meter_sale_price"]
 WORTH_LOG_THRESHOLD = 50.0
 
 # Output layout of the cleaned table.
@@ -68,37 +64,36 @@ class CleanReport:
     log_applied: bool
 
 
-def normalise(raw: DataFrame, keep: tuple[str, ...] = ("transaction_id",)) -> DataFrame:
-    """All row-wise cleaning rules, before the date filter and the global log decision.
+def normalise(raw: DataFrame) -> DataFrame:
+    """The cleaned columns of export-shaped rows, before the date filter and the log decision.
 
     ``instance_date`` comes back parsed (NULL when it matches no layout) so callers can
-    count or drop the failures.
+    count or drop the failures. Columns that the export does not have, such as those of a
+    change message, are passed on.
     """
-    df = C.drop_by_suffix(raw, "_ar")
-    df = C.strip_suffix(df, "_en")
-    df = C.cast_columns(df, {c: "string" for c in CATEGORY_COLUMNS})
-    df = C.drop_columns(df, ID_COLUMNS)
-    df = C.cast_columns(df, {"has_parking": "tinyint"})
-    df = C.keyword_group(df, "procedure_name", "procedure_group")
-    df = C.drop_columns(df, ["trans_group"])
-    if "instance_date" in df.columns:
-        df = df.withColumn("instance_date", dates.parse_deal_date(F.col("instance_date")))
-    df = C.usage_flags(df, "property_usage")
-    df = C.drop_columns(df, DETAIL_COLUMNS)
-    df = C.fill_defaults(df)
-    df = C.parse_rooms(df, "rooms")
-    df = C.drop_columns(df, [c for c in SIDE_COLUMNS + ["transaction_id"] if c not in keep])
-    return df
-
-
-def finish(df: DataFrame, log_applied: bool, keep: tuple[str, ...] = ("transaction_id",)) -> DataFrame:
+    usage, rooms = F.col("property_usage_en"), F.col("rooms_en")
+    columns = {name: F.col(f"{name}_en") for name in ("property_type", "reg_type", "area_name")}
+    columns |= {name: F.coalesce(f"{name}_en", F.lit(label)) for name, label in text.DEFAULT_FILLS.items()}
+    columns |= text.usage_flag_columns(usage)
+    columns |= {
+        "procedure_group": text.keyword_group(F.col("procedure_name_en")),
+        "has_parking": F.col("has_parking").try_cast("tinyint"),
+        "bedrooms": text.bedrooms(rooms),
+        "is_penthouse": text.is_penthouse(rooms),
+        "instance_date": dates.parse_deal_date(F.col("instance_date")),
+    }
+    passed = [c for c in raw.columns if c not in EXPORT_NAMES]
+    return raw.select("transaction_id", "procedure_area", "actual_worth",
+                      *(column.alias(name) for name, column in columns.items()), *passed)
+
+
+def finish(df: DataFrame, log_applied: bool) -> DataFrame:
     """Date filter, calendar parts, the log decision and the output layout."""
     df = df.where(F.col("instance_date").isNotNull())
     df = C.date_parts(df, "instance_date", "sale")
     if log_applied:
         df = df.withColumn("actual_worth", C.log1p_column("actual_worth"))
-    names = [n for n in CLEAN_NAMES if n != "transaction_id" or "transaction_id" in keep]
-    return df.select(*[F.col(n).cast(t).alias(n) for n, t in CLEAN_COLUMNS if n in names])
+    return df.select(*[F.col(n).cast(t).alias(n) for n, t in CLEAN_COLUMNS])
 
 
 def worth_decision(norm: DataFrame, threshold: float = WORTH_LOG_THRESHOLD) -> CleanReport:
@@ -112,58 +107,60 @@ def worth_decision(norm: DataFrame, threshold: float = WORTH_LOG_THRESHOLD) -> C
     return CleanReport(row["n"], row["bad"], m, m is not None and m > threshold)
 
 
-def clean_export(raw: DataFrame, keep: tuple[str, ...] = ("transaction_id",)) -> tuple[DataFrame, CleanReport]:
+def clean_export(raw: DataFrame) -> tuple[DataFrame, CleanReport]:
     """Clean a raw export DataFrame; returns the cleaned frame and a report."""
-    norm = normalise(raw, keep)
+    norm = normalise(raw)
     report = worth_decision(norm)
-    return finish(norm, report.log_applied, keep), report
+    return finish(norm, report.log_applied), report
 
 
-_PATH_MEMO: dict[str, str] = {}
+#: Per application and dataset: the state of the export's files and the table cleaned from it.
+_CURRENT: dict[tuple[str, str], tuple[str, str]] = {}
 
 
 def cleaned_path(spark: SparkSession, data_dir: str) -> str:
-    """Where this run keeps the cleaned table of ``data_dir`` (fixed on first use).
+    """Where the cleaned table of the export as it is now lies; the export is cleaned if need be.
 
-    The folder name carries a fingerprint of the export's files, so two datasets, or
-    one rewritten between runs, never share a cleaned table.
+    Every cleaning writes a folder of its own, so results that still read an earlier
+    version stay valid, and whatever is remembered under this path belongs to one version.
     """
-    if data_dir not in _PATH_MEMO:
-        source = tables.table_path(data_dir, "land_transactions")
-        tag = workspace.dataset_tag(data_dir, workspace.source_fingerprint(spark, source))
-        _PATH_MEMO[data_dir] = workspace.work_path(spark, "clean_transactions", tag)
-    return _PATH_MEMO[data_dir]
+    known = _CURRENT.get((spark.sparkContext.applicationId, data_dir))
+    if known is None or known[0] != _export_state(spark, data_dir):
+        run_clean_job(spark, data_dir)
+    return _CURRENT[spark.sparkContext.applicationId, data_dir][1]
+
+
+def _export_state(spark: SparkSession, data_dir: str) -> str:
+    return workspace.source_fingerprint(spark, tables.table_path(data_dir, "land_transactions"))
 
 
 def run_clean_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> CleanReport:
     """Read the export, clean it and write the cleaned table.
 
-    Without ``out_path`` the table goes to this run's working folder, replacing what an
-    earlier call in the same run wrote there; a caller's path must not exist yet.
+    Without ``out_path`` the table becomes the current version in this run's working
+    folder; a caller's path must not exist yet.
     """
-    own = out_path is None
-    out_path = out_path or cleaned_path(spark, data_dir)
+    state = _export_state(spark, data_dir)
+    target = out_path or workspace.work_path(
+        spark, "clean_transactions", workspace.dataset_tag(data_dir, state), uuid.uuid4().hex)
     cleaned, report = clean_export(tables.read_export(spark, data_dir))
-    tables.write_table(cleaned, out_path, mode="overwrite" if own else "errorifexists")
+    tables.write_table(cleaned, target, mode="errorifexists")
+    if out_path is None:
+        _CURRENT[spark.sparkContext.applicationId, data_dir] = state, target
     log.info("cleaned %s: %d rows in, %d dropped by the date rule, log applied: %s",
              data_dir, report.rows_in, report.rows_dropped_by_date, report.log_applied)
     return report
 
 
 def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned table of ``data_dir``, written by the cleaning job on first use."""
-    path = cleaned_path(spark, data_dir)
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        run_clean_job(spark, data_dir)
-        return spark.read.parquet(path)
+    """The cleaned table of ``data_dir``, written by the cleaning job where it is not current."""
+    return spark.read.parquet(cleaned_path(spark, data_dir))
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the cleaning job (rewriting its table) and return the cleaned table."""
+    """Run the cleaning job (writing a new version) and return the cleaned table."""
     run_clean_job(spark, data_dir)
-    return spark.read.parquet(cleaned_path(spark, data_dir))
+    return cleaned_table(spark, data_dir)
 
 
 # Reference SQL (DuckDB) for the cleaned table, used to test the Spark job. It defines

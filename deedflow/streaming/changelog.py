@@ -10,6 +10,7 @@ folder when they pile up. Nothing is deleted.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,9 @@ class ChangeLogTable:
         try:
             self.spark.read.parquet(path).schema
             return True
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return False
 
     def has_base(self) -> bool:
@@ -54,7 +57,8 @@ class ChangeLogTable:
         versioned = changes.withColumns({
             "_is_change": F.lit(1), "_changed_at": F.col("changed_at"), "_update_id": F.col("update_id"),
             "_deleted": F.col("op") == "delete", "batch_id": F.lit(batch_id)}).drop("changed_at", "update_id", "op")
-        versioned.write.mode("append").partitionBy("batch_id").parquet(self.changes_path)
+        versioned.write.option("partitionOverwriteMode", "dynamic").mode("overwrite") \
+            .partitionBy("batch_id").parquet(self.changes_path)
 
     def current(self, include_deleted: bool = False) -> DataFrame:
         """Newest version of every key; deleted keys are dropped unless asked for."""

@@ -40,17 +40,21 @@ def _run(writer, wait: bool = True):
 
 
 def _append_version(path: str):
-    """foreachBatch writer: append the batch's complete result as version ``batch_id``."""
+    """foreachBatch writer: keep the batch's complete result as version ``batch_id``.
+
+    A replayed batch replaces its own version and touches no other.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(path)
+        batch.withColumn("batch_id", F.lit(batch_id)).write.option("partitionOverwriteMode", "dynamic") \
+            .mode("overwrite").partitionBy("batch_id").parquet(path)
     return write
 
 
 def latest_version(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete result appended by ``_append_version`` (replays collapse)."""
+    """The newest complete result appended by ``_append_version``."""
     df = spark.read.parquet(path)
     newest = df.agg(F.max("batch_id")).first()[0]
-    return df.where(F.col("batch_id") == newest).drop("batch_id").distinct()
+    return df.where(F.col("batch_id") == newest).drop("batch_id")
 
 
 def stream_update_counts_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -83,7 +87,7 @@ def stream_update_counts_by_day(spark: SparkSession, data_dir: str, out_dir: str
 
 def _clean_state_rows(raw: DataFrame) -> DataFrame:
     """Row-wise cleaning of export-shaped rows, keeping the parsed date and raw worth."""
-    return clean_job.normalise(raw, keep=("transaction_id",))
+    return clean_job.normalise(raw)
 
 
 def refresh_cleaned_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -106,7 +110,8 @@ def refresh_cleaned_transactions(spark: SparkSession, data_dir: str, out_dir: st
         table.write_changes(cleaned, batch_id)
         bad = cleaned.where((F.col("op") == "upsert") & F.col("instance_date").isNull())
         bad.select("transaction_id", "changed_at", "update_id").withColumn("batch_id", F.lit(batch_id)) \
-            .write.mode("append").partitionBy("batch_id").parquet(f"{root}/quarantine")
+            .write.option("partitionOverwriteMode", "dynamic") \
+            .mode("overwrite").partitionBy("batch_id").parquet(f"{root}/quarantine")
         cleaned.unpersist()
 
     feed = stream_source(spark, data_dir, "transaction_updates")
