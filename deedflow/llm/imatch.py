@@ -52,11 +52,11 @@ def fingerprints(docs: DataFrame, lexicon: DataFrame, keys: list[str], text_col:
     too) is hashed by all its terms instead. Rows that repeat a key must repeat its text. Where
     ``docs`` is already partitioned by one of the keys, it is not shuffled again.
     """
-    rows = docs.select(*keys, _terms(F.col(text_col)).alias("_all"))
-    found = rows.select(*keys, F.xxhash64("_all").alias("_whole"), F.explode_outer("_all").alias("term")).join(
+    found = docs.select(*keys, F.explode_outer(_terms(F.col(text_col))).alias("term")).join(
         F.broadcast(lexicon.withColumn("_known", F.lit(True))), "term", "left")
     kept = found.groupBy(*keys).agg(
-        F.first("_whole").alias("_whole"), F.array_sort(F.collect_set(F.when(F.col("_known"), F.col("term")))).alias("_terms"))
+        F.coalesce(F.bit_xor("term"), F.lit(0)).alias("_whole"),
+        F.sort_array(F.collect_set(F.when(F.col("_known"), F.col("term")))).alias("_terms"))
     # A step per subset size: each array is then computed once and read by the next step.
     names = [f"_{salt}_{share}" for share in SHARES for salt in range(SALTS)]
     wider, steps = ["_terms"] * SALTS, kept
