@@ -41,10 +41,18 @@ NONE, UNKNOWN = "none", "unknown"
 
 
 def _features(text: Column) -> Column:
-    """Words without punctuation at their ends, and pairs of neighbours."""
+    """Words without punctuation at their ends, and pairs of neighbours.
+
+    The words are bound to a lambda variable, because a filter on the classifier's result would
+    otherwise compute them anew for every use.
+    """
     bare = F.transform(words(text), lambda w: F.btrim(w, F.lit(".,;:()'\"")))
-    pairs = F.zip_with(bare, F.slice(bare, F.lit(2), F.greatest(F.size(bare) - 1, F.lit(0))), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.concat(bare, F.array_compact(pairs))
+
+    def with_pairs(found: Column) -> Column:
+        following = F.slice(found, F.lit(2), F.greatest(F.size(found) - 1, F.lit(0)))
+        return F.concat(found, F.array_compact(F.zip_with(found, following, lambda a, b: F.concat(a, F.lit(" "), b))))
+
+    return F.element_at(F.transform(F.array(bare), with_pairs), 1)
 
 
 def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
