@@ -3,8 +3,8 @@
 ``MarketFeatures.fit`` learns every statistic from a set of labelled rows and
 ``MarketFeaturesModel.transform`` applies them to any rows (the same rows, a held-out
 fold or incoming requests), so fitting on a training side only gives leakage-free
-features. Statistics stay DataFrames joined on their keys; only the category lists
-come to the driver, and their size is checked because they set the feature width.
+features. Statistics stay DataFrames joined on their keys; only the category lists, which
+are as long as a feature row is wide, come to the driver.
 """
 
 from __future__ import annotations
@@ -18,21 +18,19 @@ NUMERIC_FEATURES = ["procedure_area", "bedrooms", "has_parking", "is_penthouse"]
 MARKET_KEYS = ["area_name", "sale_year", "sale_quarter"]
 ENCODED_COLUMNS = ["area_name", "master_project"]
 ONE_HOT_COLUMNS = ["property_type", "property_sub_type", "reg_type", "procedure_group"]
-MAX_ONE_HOT_WIDTH = 5000
 
 
-def collect_categories(index: DataFrame, cols, max_width: int = MAX_ONE_HOT_WIDTH) -> dict[str, list[str]]:
-    """Ordered non-NULL values per column from an index table, after checking their number.
+def collect_categories(index: DataFrame, cols) -> dict[str, list[str]]:
+    """Ordered non-NULL values per column from an index table.
 
-    The values set the feature width, so they come to the driver; the check keeps that
-    bounded.
+    The values are the slots of every feature row, so the list that comes to the driver is
+    as long as one row is wide.
     """
-    known = index.where(F.col("value").isNotNull())
-    width = known.count()
-    if width > max_width:
-        raise ValueError(f"one-hot width {width} exceeds the limit of {max_width}")
-    rows = known.orderBy("column_name", "category_index").collect()
-    return {c: [r["value"] for r in rows if r["column_name"] == c] for c in cols}
+    rows = index.where(F.col("value").isNotNull()).orderBy("column_name", "category_index").collect()
+    found = {c: [] for c in cols}
+    for r in rows:
+        found[r["column_name"]].append(r["value"])
+    return found
 
 
 def category_counts(rows: DataFrame, cols=ONE_HOT_COLUMNS) -> DataFrame:
@@ -63,10 +61,19 @@ def category_index_table(rows: DataFrame, cols=ONE_HOT_COLUMNS) -> DataFrame:
     return indexed.select("column_name", "value", "category_index", "transactions").unionByName(null_rows)
 
 
-def one_hot_slots(col: str, values: list[str]) -> list[F.Column]:
-    """One 0/1 double per value; NULL and unseen values set no slot."""
-    c = F.col(col)
-    return [F.when(c == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)) for v in values]
+def one_hot_block(col: str, values: list[str]) -> F.Column:
+    """An array with one 0/1 double per value; NULL and unseen values set no slot.
+
+    The plan holds the values as one literal, so its size does not grow by an expression
+    per slot.
+    """
+    width, zero = len(values), F.lit(0.0)
+    if not width:
+        return F.array().cast("array<double>")
+    place = F.array_position(F.lit(values), F.col(col).cast("string")).cast("int")
+    return F.when(place > 0, F.concat(
+        F.array_repeat(zero, place - 1), F.array(F.lit(1.0)), F.array_repeat(zero, F.lit(width) - place),
+    )).otherwise(F.array_repeat(zero, width))
 
 
 @dataclass
@@ -95,9 +102,8 @@ class MarketFeaturesModel:
         parts = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in NUMERIC_FEATURES]
         parts.append(F.coalesce(F.col("_area_mean_price"), g))
         parts += [F.coalesce(F.col(f"_{c}_encoded"), g) for c in self.encodings]
-        for c in ONE_HOT_COLUMNS:
-            parts += one_hot_slots(c, self.categories[c])
-        out = df.withColumn(output, F.array(*parts))
+        blocks = [one_hot_block(c, self.categories[c]) for c in ONE_HOT_COLUMNS]
+        out = df.withColumn(output, F.concat(F.array(*parts), *blocks))
         if keep_parts:
             out = out.withColumns({
                 "area_mean_price": F.coalesce(F.col("_area_mean_price"), g),
@@ -113,9 +119,8 @@ class MarketFeaturesModel:
 class MarketFeatures:
     """Fits market means, target encodings and one-hot category lists on labelled rows."""
 
-    def __init__(self, label: str = "label", max_width: int = MAX_ONE_HOT_WIDTH):
+    def __init__(self, label: str = "label"):
         self.label = label
-        self.max_width = max_width
 
     def fit(self, rows: DataFrame) -> MarketFeaturesModel:
         y = F.col(self.label)
@@ -130,8 +135,7 @@ class MarketFeatures:
             .withColumnRenamed(c, f"_e_{c}")
             for c in ENCODED_COLUMNS
         }
-        categories = collect_categories(category_index_table(rows, ONE_HOT_COLUMNS), ONE_HOT_COLUMNS,
-                                        self.max_width)
+        categories = collect_categories(category_index_table(rows, ONE_HOT_COLUMNS), ONE_HOT_COLUMNS)
         names = list(NUMERIC_FEATURES) + ["area_mean_price"] + [f"{c}_encoded" for c in ENCODED_COLUMNS]
         for c in ONE_HOT_COLUMNS:
             names += [f"{c}={v}" for v in categories[c]]
@@ -200,8 +204,7 @@ def one_hot(df: DataFrame, cols=ONE_HOT_COLUMNS, categories: dict[str, list[str]
     """
     if categories is None:
         categories = collect_categories(category_index_table(df, cols), cols)
-    return df.withColumns({f"{c}{suffix}": F.array(*one_hot_slots(c, categories[c])) if categories[c]
-                           else F.array().cast("array<double>") for c in cols})
+    return df.withColumns({f"{c}{suffix}": one_hot_block(c, categories[c]) for c in cols})
 
 
 def assemble_features(df: DataFrame, numeric: list[str], arrays: list[str] = (), output: str = "features",

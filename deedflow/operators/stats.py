@@ -36,7 +36,7 @@ def _clean_values(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 
 def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
                       accuracy: int = DEFAULT_ACCURACY, max_band_rows: int = 2_000_000,
-                      max_passes: int = 4, grid: int = 1000) -> DataFrame:
+                      grid: int = 1000) -> DataFrame:
     """Exact discrete percentiles of ``value`` per group of ``by``.
 
     Returns one row per group holding at least one non-NULL, non-NaN value, with the
@@ -79,10 +79,14 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Seq
         if direct is not None:
             return direct
     state = _narrow(vals, state, by, k)
-    for _ in range(max_passes):
-        widest = state.agg(F.max(F.array_max("_band"))).first()[0]
-        if widest is None or widest <= max_band_rows:
+    before = None
+    while True:
+        spans = state.agg(F.max(F.array_max("_band")), F.sum(F.aggregate(
+            "_band", F.lit(0).cast("bigint"), lambda so_far, b: so_far + b))).first()
+        # Brackets that no longer shrink hold few distinct values, each counted before it is ranked.
+        if spans[0] is None or spans[0] <= max_band_rows or spans == before:
             break
+        before = spans
         state = _narrow(vals, _grid_candidates(vals, state, by, k, accuracy, grid), by, k)
     return _finish(vals, state, by, k)
 

@@ -20,18 +20,9 @@ from deedflow.plans.cleaning import cleaned_path, cleaned_table
 from deedflow.plans.modelframe import model_frame
 
 K_FOLDS = 10
-# Folds fitted at once. Each concurrent fold caches its own binned training data, so
-# large frames fit two folds at a time; small ones fit all folds together, which hides
-# per-job latency. Set CV_PARALLELISM to override.
-CV_PARALLELISM: int | None = None
-SMALL_FRAME_ROWS = 5_000_000
-
-
-def cv_parallelism(rows: int) -> int:
-    """Concurrent folds for a model frame of ``rows`` rows."""
-    if CV_PARALLELISM:
-        return CV_PARALLELISM
-    return K_FOLDS if rows <= SMALL_FRAME_ROWS else 2
+# Folds fitted at once, whatever the number of rows. Each caches its own binned training
+# data, which spills to disk where memory is short. It has no effect on the results.
+CV_PARALLELISM = 5
 
 # Model presets: name -> fit function on a training frame with a ``fv`` vector.
 MODELS: dict[str, Callable] = {
@@ -42,6 +33,9 @@ MODELS: dict[str, Callable] = {
         train, rounds=5, rate=0.1, max_depth=4, subsample=0.4, seed=42),
 }
 
+# What the learners and the reports on their predictions read, besides the vector.
+FOLD_COLUMNS = ["row_id", "transaction_id", "fold", "label", "sale_year", "sale_quarter"]
+
 _OOF_MEMO: dict[tuple[str, str], DataFrame] = {}
 _FRAME_VEC_MEMO: dict[str, DataFrame] = {}
 
@@ -57,7 +51,8 @@ def vector_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     if key not in _FRAME_VEC_MEMO:
         frame = model_frame(spark, data_dir).frame
         parts = max(spark.sparkContext.defaultParallelism, frame.rdd.getNumPartitions())
-        _FRAME_VEC_MEMO[key] = trees.with_vector(frame.repartition(parts, "row_id")).persist()
+        narrow = trees.with_vector(frame).select(*FOLD_COLUMNS, "fv")
+        _FRAME_VEC_MEMO[key] = narrow.repartition(parts, "row_id").persist()
     return _FRAME_VEC_MEMO[key]
 
 
@@ -66,16 +61,8 @@ def oof_predictions(spark: SparkSession, data_dir: str, model_name: str) -> Data
     key = (cleaned_path(spark, data_dir), model_name)
     if key not in _OOF_MEMO:
         frame = vector_frame(spark, data_dir)
-        rows = model_frame(spark, data_dir).kept_rows
-        par = cv_parallelism(rows)
-        if rows <= SMALL_FRAME_ROWS:
-            # Concurrent folds already fill the cores; about two tasks per core in total.
-            target = max(1, -(-2 * spark.sparkContext.defaultParallelism // par))
-            if frame.rdd.getNumPartitions() > target:
-                frame = frame.coalesce(target)
-        preds = trees.cross_validate(frame, MODELS[model_name], K_FOLDS, parallelism=par)
-        cols = ["row_id", "transaction_id", "fold", "label", "prediction", "sale_year", "sale_quarter"]
-        _OOF_MEMO[key] = preds.select(*cols).checkpoint()
+        preds = trees.cross_validate(frame, MODELS[model_name], K_FOLDS, parallelism=CV_PARALLELISM)
+        _OOF_MEMO[key] = preds.select(*FOLD_COLUMNS, "prediction").checkpoint()
     return _OOF_MEMO[key]
 
 
@@ -173,7 +160,7 @@ def boosting_training_curve(spark: SparkSession, data_dir: str, rounds: int = 10
                  F.col(f"mean{i}").alias("mean_prediction")) for i in range(len(cols))])))
 
 
-def cv_tree_without_leakage(spark: SparkSession, data_dir: str, parallelism: int | None = None) -> DataFrame:
+def cv_tree_without_leakage(spark: SparkSession, data_dir: str, parallelism: int = CV_PARALLELISM) -> DataFrame:
     """Ten-fold single tree with trim bounds and all feature statistics refitted per training side.
 
     Test rows are never trimmed; their features come from training statistics only,
@@ -192,9 +179,8 @@ def cv_tree_without_leakage(spark: SparkSession, data_dir: str, parallelism: int
         scored = model(trees.with_vector(fm.transform(test)), "prediction")
         return fold_metrics(scored.select("fold", "label", "prediction"), "decision_tree_no_leakage")
 
-    par = parallelism or cv_parallelism(market.dataset_bounds(spark, data_dir).rows_before)
     try:
-        with ThreadPoolExecutor(max_workers=par) as pool:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
             parts = list(pool.map(one, range(K_FOLDS)))
         per_fold = parts[0]
         for p in parts[1:]:

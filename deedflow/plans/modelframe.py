@@ -19,7 +19,7 @@ from deedflow.functions.hashing import keyed_uniform, poisson_draws
 from deedflow.operators import sampling, stats
 from deedflow.operators.features import (
     ENCODED_COLUMNS, ONE_HOT_COLUMNS, MarketFeatures, MarketFeaturesModel, category_index_table, collect_categories,
-    one_hot_slots)
+    one_hot_block)
 from deedflow.plans import market
 from deedflow.plans.cleaning import CLEANED_TRANSACTIONS_CTE, cleaned_path, cleaned_table
 
@@ -68,14 +68,14 @@ def model_frame(spark: SparkSession, data_dir: str) -> ModelFrame:
     key = cleaned_path(spark, data_dir)
     if key not in _FRAME_MEMO:
         clean = cleaned_table(spark, data_dir)
-        residential = clean.where(F.col("is_residential") == 1).count()
+        cleaned, residential = clean.agg(F.count(F.lit(1)), F.count_if(F.col("is_residential") == 1)).first()
         priced = market.priced_residential(clean)
         bounds = market.dataset_bounds(spark, data_dir)
         kept = market.apply_trim(priced, bounds)
         frame, fm = build_frame(kept)
         n = frame.count()
-        log.info("model frame: %d residential rows, %d priced, %d kept after the trim",
-                 residential, bounds.rows_before, n)
+        log.info("model frame: the residential filter removed %d of %d rows, missing prices %d, the trim %d; %d kept",
+                 cleaned - residential, cleaned, residential - bounds.rows_before, bounds.rows_before - n, n)
         _FRAME_MEMO[key] = ModelFrame(frame, fm, bounds.rows_before, residential, n)
     return _FRAME_MEMO[key]
 
@@ -108,10 +108,9 @@ def build_extended_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("area_median_price"), F.col("area_transaction_count").cast("double"),
         F.coalesce(F.col("area_momentum"), F.lit(0.0)),
     ]
-    for c in EXTENDED_ONE_HOT:
-        extra += one_hot_slots(c, blocks[c])
+    places = [one_hot_block(c, blocks[c]) for c in EXTENDED_ONE_HOT]
     return joined.select("row_id", "transaction_id",
-                         F.concat(F.col("features"), F.array(*extra)).alias("features"), "label")
+                         F.concat(F.col("features"), F.array(*extra), *places).alias("features"), "label")
 
 
 def target_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,22 +133,21 @@ def target_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 def oof_encoding(rows: DataFrame, col: str, fold_col: str = "fold", label: str = "label") -> DataFrame:
     """Out-of-fold mean label per (value, fold), falling back to the out-of-fold global mean.
 
-    Sums and counts per (value, fold), per value, per fold and overall are all small
-    aggregates; the out-of-fold mean is (total - own fold) / (count - own fold count).
+    The other folds' sums are added up. Taking the own fold off a total would let its labels
+    leak in by rounding.
     """
-    y = F.col(label)
-    vf = rows.where(F.col(col).isNotNull()).groupBy(col, fold_col).agg(
-        F.sum(y).alias("_svf"), F.count(F.lit(1)).alias("_nvf"))
-    v = rows.where(F.col(col).isNotNull()).groupBy(col).agg(F.sum(y).alias("_sv"), F.count(F.lit(1)).alias("_nv"))
-    f = rows.groupBy(fold_col).agg(F.sum(y).alias("_sf"), F.count(F.lit(1)).alias("_nf"))
-    tot = rows.agg(F.sum(y).alias("_s"), F.count(F.lit(1)).alias("_n")).first()
-    fold_oof = f.select(
-        fold_col, F.try_divide(F.lit(tot["_s"]) - F.col("_sf"), F.lit(tot["_n"]) - F.col("_nf")).alias("_g"))
-    val_oof = vf.join(v, col).select(
-        col, fold_col,
-        F.when(F.col("_nv") - F.col("_nvf") > 0,
-               (F.col("_sv") - F.col("_svf")) / (F.col("_nv") - F.col("_nvf"))).alias("_o"))
-    return val_oof, fold_oof
+    def other_folds(table: DataFrame, keys: list[str], out: str) -> DataFrame:
+        sums = table.groupBy(*keys, fold_col).agg(
+            F.sum(F.col(label).cast("double")).alias("s"), F.count(F.lit(1)).alias("n"))
+        folds = sums.groupBy(*keys).agg(
+            F.array_sort(F.collect_list(F.struct(F.col(fold_col).alias("f"), "s", "n"))).alias("_folds"))
+        each = folds.select(*keys, "_folds", F.explode("_folds.f").alias(fold_col))
+        others = F.filter("_folds", lambda x: x["f"] != F.col(fold_col))
+        total = F.aggregate(others, F.lit(0.0), lambda so_far, x: so_far + x["s"])
+        count = F.aggregate(others, F.lit(0).cast("bigint"), lambda so_far, x: so_far + x["n"])
+        return each.select(*keys, fold_col, F.try_divide(total, count).alias(out))
+
+    return other_folds(rows.where(F.col(col).isNotNull()), [col], "_o"), other_folds(rows, [], "_g")
 
 
 def oof_target_encodings(spark: SparkSession, data_dir: str) -> DataFrame:

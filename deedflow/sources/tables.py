@@ -55,13 +55,19 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "valuation_requests")
 
 
-def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read headed CSV (a file or a folder of part files).
+#: Marks NULL in the CSV files written here, so that it differs from empty text.
+CSV_NULL = "\\N"
+
+
+def read_csv(spark: SparkSession, path: str, schema=None, null: str = "") -> DataFrame:
+    """Read headed CSV (a file or a folder of part files); white space is kept.
 
     With a schema the read is a single pass; without one Spark infers types, which
-    costs an extra scan and should be kept to exploration.
+    costs an extra scan and should be kept to exploration. ``null`` is the text that stands
+    for NULL: nothing in most exports, ``CSV_NULL`` in files from ``write_csv``.
     """
-    reader = spark.read.option("header", True)
+    reader = spark.read.options(header=True, nullValue=null, emptyValue="", escape='"', multiLine=True,
+                                ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
@@ -70,12 +76,16 @@ def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
     """Write headed CSV to ``path``; by default an existing path is an error, not replaced.
 
+    Text keeps its white space, and NULL is written as ``CSV_NULL``, so that
+    ``read_csv(..., null=CSV_NULL)`` gives the same rows back.
+
     ``single_file`` funnels all rows through one task and is meant only for small
     hand-offs; the default writes one part per partition in parallel. Pass
     ``mode="overwrite"`` to replace earlier output deliberately.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).option("header", True).csv(path)
+    out.write.mode(mode).options(header=True, nullValue=CSV_NULL, emptyValue='""', escape='"', ignoreLeadingWhiteSpace=False,
+                                 ignoreTrailingWhiteSpace=False).csv(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
