@@ -152,6 +152,20 @@ def run_clean_job(spark: SparkSession, data_dir: str, out_path: str | None = Non
     return report
 
 
+def clean_csv(spark: SparkSession, source: str, target: str | None = None, null: str = "") -> DataFrame:
+    """Clean an export held as headed CSV, write the cleaned table as CSV and read it back.
+
+    ``source`` is a file or a folder of part files, in which ``null`` stands for NULL. Values may
+    hold line breaks, so one task reads a whole file; hand large exports over in parts.
+    Without ``target`` the result goes to a new folder of this run; a caller's path must not exist yet.
+    """
+    target = target or workspace.work_path(spark, "clean_csv", uuid.uuid4().hex)
+    raw = tables.read_csv(spark, source, tables.csv_schema(spark, source, "land_transactions"), null)
+    cleaned, _ = clean_export(raw)
+    tables.write_csv(cleaned, target)
+    return tables.read_csv(spark, target, cleaned.schema, tables.CSV_NULL)
+
+
 def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table of ``data_dir``, written by the cleaning job where it is not current."""
     return spark.read.parquet(cleaned_path(spark, data_dir))

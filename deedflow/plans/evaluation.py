@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,8 +62,12 @@ def oof_predictions(spark: SparkSession, data_dir: str, model_name: str) -> Data
     key = (cleaned_path(spark, data_dir), model_name)
     if key not in _OOF_MEMO:
         frame = vector_frame(spark, data_dir)
-        preds = trees.cross_validate(frame, MODELS[model_name], K_FOLDS, parallelism=CV_PARALLELISM)
-        _OOF_MEMO[key] = preds.select(*FOLD_COLUMNS, "prediction").checkpoint()
+
+        def fit(train: DataFrame) -> trees.Predictor:
+            return partial(MODELS[model_name](train), members="members")
+
+        preds = trees.cross_validate(frame, fit, K_FOLDS, parallelism=CV_PARALLELISM)
+        _OOF_MEMO[key] = preds.select(*FOLD_COLUMNS, "prediction", "members").checkpoint()
     return _OOF_MEMO[key]
 
 
@@ -104,6 +109,23 @@ def cv_bagging(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cv_summary(spark, data_dir, "bagging")
 
 
+def member_metrics(preds: DataFrame) -> DataFrame:
+    """Each ensemble member's own accuracy per fold, beside that of the whole ensemble."""
+    own = preds.select("fold", "label", F.posexplode("members").alias("member", "own"))
+    each = stats.regression_metrics(own, "label", "own", by=["fold", "member"])
+    whole = stats.regression_metrics(preds, "label", "prediction", by=["fold"]).select(
+        "fold", F.col("rmse").alias("ensemble_rmse"))
+    gain = F.lit(100.0) * F.try_divide(F.col("rmse") - F.col("ensemble_rmse"), F.col("rmse"))
+    return each.join(whole, "fold").select(
+        F.col("fold").cast("int").alias("fold"), "member", F.col("rows").cast("bigint").alias("test_rows"),
+        "rmse", "mae", "r2", "ensemble_rmse", gain.alias("rmse_gain_pct"))
+
+
+def cv_bagging_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What averaging gains over each single bootstrap tree, per fold."""
+    return member_metrics(oof_predictions(spark, data_dir, "bagging"))
+
+
 def cv_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-fold accuracy of ten zero-start boosting rounds of depth-5 trees at rate 0.1."""
     return _cv_summary(spark, data_dir, "gradient_boosting")
@@ -142,14 +164,12 @@ def oof_error_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosting_training_curve(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
     """In-sample RMSE and mean prediction after each boosting round on all kept rows."""
     frame = vector_frame(spark, data_dir)
-    snapshots: list = []
-    trees.fit_boosting(frame, rounds=rounds, rate=0.1, max_depth=5, seed=42,
-                       on_round=lambda i, p: snapshots.append(p))
-    scored = frame.select("label", "fv")
-    cols = []
-    for i, p in enumerate(snapshots):
-        scored = p(scored, f"_r{i}")
-        cols.append(f"_r{i}")
+    boosted = trees.fit_boosting(frame, rounds=rounds, rate=0.1, max_depth=5, seed=42)
+    scored = boosted(frame.select("label", "fv"), members="_trees")
+    cols, so_far = [f"_r{i}" for i in range(rounds)], F.lit(0.0)
+    for i, (c, rate) in enumerate(zip(cols, boosted.weights)):
+        scored = scored.withColumn(c, so_far + F.lit(rate) * F.col("_trees")[i])
+        so_far = F.col(c)
     aggs = []
     for i, c in enumerate(cols):
         e = F.col(c) - F.col("label")

@@ -25,7 +25,7 @@ def english_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only the table's schema is read. Fails when two kept columns would share a name.
     """
-    raw = tables.read_export(spark, data_dir)
+    raw = tables.read_stored(spark, data_dir, "land_transactions")
     kept = [(c, t) for c, t in raw.dtypes if not c.endswith("_ar")]
     pairs = C.stripped_names([c for c, _ in kept], "_en")
     rows = [(i + 1, src, new, t) for i, ((src, new), (_, t)) in enumerate(zip(pairs, kept))]
@@ -78,7 +78,7 @@ def unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, row count, NULL count and blank-text count of every export column, in one pass."""
-    return P.table_profile(tables.read_export(spark, data_dir))
+    return P.table_profile(tables.read_stored(spark, data_dir, "land_transactions"))
 
 
 def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ so no job pays for schema inference and every job sees the same column types.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from deedflow.sources.schemas import SCHEMAS
 
@@ -30,6 +31,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.select(*stored_column_order(spark, path, schema.fieldNames()))
 
 
+def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with the columns and types its files have, whatever is declared for it."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def stored_column_order(spark: SparkSession, path: str, declared: list[str]) -> list[str]:
     """Declared column names, ordered as the stored Parquet footer lists them.
 
@@ -59,6 +65,13 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 CSV_NULL = "\\N"
 
 
+def csv_schema(spark: SparkSession, path: str, name: str) -> StructType:
+    """The declared types of table ``name`` in the order of the CSV header; other columns are text."""
+    declared = {field.name: field for field in SCHEMAS[name].fields}
+    header = spark.read.options(header=True, escape='"', multiLine=True).csv(path).columns
+    return StructType([declared.get(c, StructField(c, StringType())) for c in header])
+
+
 def read_csv(spark: SparkSession, path: str, schema=None, null: str = "") -> DataFrame:
     """Read headed CSV (a file or a folder of part files); white space is kept.
 
@@ -66,7 +79,7 @@ def read_csv(spark: SparkSession, path: str, schema=None, null: str = "") -> Dat
     costs an extra scan and should be kept to exploration. ``null`` is the text that stands
     for NULL: nothing in most exports, ``CSV_NULL`` in files from ``write_csv``.
     """
-    reader = spark.read.options(header=True, nullValue=null, emptyValue="", escape='"', multiLine=True,
+    reader = spark.read.options(header=True, nullValue=null, emptyValue="", escape='"', multiLine=True, lineSep="\n",
                                 ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     if schema is not None:
         return reader.schema(schema).csv(path)
@@ -84,7 +97,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     ``mode="overwrite"`` to replace earlier output deliberately.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).options(header=True, nullValue=CSV_NULL, emptyValue='""', escape='"', ignoreLeadingWhiteSpace=False,
+    out.write.mode(mode).options(header=True, nullValue=CSV_NULL, emptyValue='""', escape='"', lineSep="\n", ignoreLeadingWhiteSpace=False,
                                  ignoreTrailingWhiteSpace=False).csv(path)
 
 

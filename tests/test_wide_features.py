@@ -29,7 +29,8 @@ def test_out_of_fold_means_do_not_change_with_labels_of_their_own_fold(spark):
 
 
 def test_csv_files_give_the_same_rows_back(spark, tmp_path):
-    rows = [(" 01-02-2020 ", "x"), ("", None), (None, ""), ('say "a, b"', "back\\slash"), ("two\nlines", "\ttab"), ('\\"', "é")]
+    rows = [(" 01-02-2020 ", "x"), ("", None), (None, ""), ('say "a, b"', "back\\slash"), ("two\nlines", "\ttab"), ('\\"', "é"),
+            ("mac\rline", "dos\r\nline"), ("\r", "\n"), (",", "'"), ('"', '""'), ("#", "دبي")]
     df = spark.createDataFrame(rows, "a string, b string")
     write_csv(df, str(tmp_path / "out"))
     back = read_csv(spark, str(tmp_path / "out"), df.schema, null=CSV_NULL)
