@@ -9,11 +9,13 @@ are as long as a feature row is wide, come to the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedflow.sources.workspace import store
+
 NUMERIC_FEATURES = ["procedure_area", "bedrooms", "has_parking", "is_penthouse"]
 MARKET_KEYS = ["area_name", "sale_year", "sale_quarter"]
 ENCODED_COLUMNS = ["area_name", "master_project"]
@@ -111,6 +113,15 @@ class MarketFeaturesModel:
             })
         return out.drop("_area_mean_price", *[f"_{c}_encoded" for c in self.encodings])
 
+    def stored(self) -> MarketFeaturesModel:
+        """The same model with its lookup tables written out.
+
+        Nothing is computed again at the next use, and Spark knows the tables' size before it
+        plans a join, so it sends small ones to the rows instead of shuffling the rows.
+        """
+        return replace(self, market=store(self.market, "market-means"),
+                       encodings={c: store(table, f"encoded-{c}") for c, table in self.encodings.items()})
+
     @property
     def width(self) -> int:
         return len(self.slot_names)

@@ -47,7 +47,7 @@ _FRAME_MEMO: dict[str, ModelFrame] = {}
 
 def build_frame(kept: DataFrame, features: MarketFeatures | None = None) -> tuple[DataFrame, MarketFeaturesModel]:
     """Fit features on kept rows and add features, folds, split and a unique row id."""
-    fm = (features or MarketFeatures()).fit(kept)
+    fm = (features or MarketFeatures()).fit(kept).stored()
     framed = fm.transform(kept, keep_parts=True)
     framed = sampling.assign_folds(framed)
     framed = sampling.holdout_split(framed)

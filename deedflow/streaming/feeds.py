@@ -163,14 +163,18 @@ def stream_market_stats_from_updates(spark: SparkSession, data_dir: str, out_dir
 def stream_score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score valuation requests as they arrive with a bagged model trained beforehand.
 
+    The model is saved in the job's folder, so a restarted run prices as the first one did.
     Repeated deliveries are dropped by a stateful de-duplication on request_id, features
     come from stream-static joins with the fitted statistics, and estimates go to a
     Parquet sink whose commit log makes every estimate land exactly once.
     """
     root = job_dir(spark, "request_scores", data_dir, out_dir)
-    requests.bagged_model(spark, data_dir)
+    model = requests.ValuationModel.load(spark, f"{root}/model")
+    if model is None:
+        requests.valuation_model(spark, data_dir).save(f"{root}/model")
+        model = requests.ValuationModel.load(spark, f"{root}/model")
     incoming = stream_source(spark, data_dir, "valuation_requests").dropDuplicates(["request_id"])
-    scored = requests.score_requests(requests.clean_requests(incoming), spark, data_dir)
+    scored = model.score(requests.clean_requests(incoming))
     _run(scored.writeStream.format("parquet").option("path", f"{root}/estimates")
          .option("checkpointLocation", f"{root}/_progress").outputMode("append"))
     return spark.read.parquet(f"{root}/estimates")

@@ -88,7 +88,7 @@ def test_market_stats_stream_restarts_to_the_batch_result(spark):
                      [tuple(r) for r in expected.select(*cols).collect()])
 
 
-def test_request_scoring_stream_scores_each_request_once(spark):
+def test_request_scoring_stream_scores_each_request_once(spark, monkeypatch):
     from deedflow.plans import requests
 
     src = sf_dir("sf0.001")
@@ -100,10 +100,14 @@ def test_request_scoring_stream_scores_each_request_once(spark):
     out = tempfile.mkdtemp(prefix="run-out-")
     reqs.where("_part = 0").drop("_part").write.mode("append").parquet(target)
     feeds.stream_score_requests(spark, root, out)
+    assert len(os.listdir(os.path.join(out, "model"))) == 1
     reqs.where("_part = 1").drop("_part").write.mode("append").parquet(target)
     # The first half again: a request delivered twice must not be scored twice.
     reqs.where("_part = 0").drop("_part").write.mode("append").parquet(target)
-    streamed = feeds.stream_score_requests(spark, root, out).collect()
+    with monkeypatch.context() as patched:
+        # A restarted job prices by the saved model; fitting another one would fail here.
+        patched.setattr(requests, "valuation_model", None)
+        streamed = feeds.stream_score_requests(spark, root, out).collect()
     ids = [r["request_id"] for r in streamed]
     assert len(ids) == len(set(ids))
     batch = {r["request_id"]: r["price_per_sqm_estimate"]
