@@ -16,9 +16,11 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from deedflow.sources.workspace import store
 
@@ -26,7 +28,9 @@ CAPACITY = 2048
 VOCABULARY = "byte_bpe_50k.json"
 #: Places where every split pattern of a byte-level tokenizer starts a new word.
 _WORDS = re.compile(r"(?<=[^\W_])(?=[.,])|(?<=[\w.,])(?= \w)")
-_PIECE = "id long, piece int, start long, length long, ids_crc32 long"
+_PIECE = "id long, piece int, start long, length long, ids array<int>"
+#: Tokens that a task gathers before it hands pieces on.
+_GATHERED = 1 << 20
 
 
 class _Tokens(dict):
@@ -53,20 +57,28 @@ def _tokens(path: str) -> _Tokens:
 def token_pieces(docs: DataFrame, vocabulary: str, id_col: str, text_col: str, capacity: int) -> DataFrame:
     """Each document's ids, closed by id 0, as pieces of at most ``capacity``; the first may be shorter."""
 
+    def table(rows: list[tuple], ids: list[bytes]) -> pa.RecordBatch:
+        columns = [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64()))]
+        edges = np.cumsum([0, *(r[3] for r in rows)], dtype=np.int32)
+        tokens = pa.ListArray.from_arrays(pa.array(edges), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        return pa.RecordBatch.from_arrays([*columns, tokens], ["id", "piece", "start", "length", "ids"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _tokens(vocabulary)
+        rows, gathered, size = [], [], 0
         for batch in batches:
-            rows: list[tuple] = []
             for i, text in zip(batch.column("id").to_pylist(), batch.column("text")):
                 ids = b"".join(map(known.__getitem__, _WORDS.split(text.as_py() or ""))) + bytes(4)
                 n = len(ids) // 4
                 edges = [0, *range(n % capacity or min(n, capacity), n + 1, capacity)]
-                rows += [(i, k, a, b - a, zlib.crc32(ids[4 * a:4 * b]))
-                         for k, (a, b) in enumerate(zip(edges, edges[1:]))]
-            columns = list(zip(*rows)) or [[]] * 5
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "piece", "start", "length", "ids_crc32"])
+                rows += [(i, k, a, b - a) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
+                gathered.append(ids)
+                size += n
+                if size >= _GATHERED:
+                    yield table(rows, gathered)
+                    rows, gathered, size = [], [], 0
+        if rows:
+            yield table(rows, gathered)
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
         cut, _PIECE)
@@ -148,8 +160,9 @@ def _pair(left: np.ndarray, gap: int) -> tuple[int, int] | None:
 def pack_documents(
     docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY,
 ) -> DataFrame:
-    """One row per piece: ``id_col``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id``, ``offset``.
+    """One row per piece: ``id_col``, ``piece``, ``start``, ``length``, ``ids``, ``sequence_id``, ``offset``.
 
+    A sequence is the ``ids`` of its pieces in order of ``offset``.
     NULL text counts as empty and makes one piece of the closing id alone. Repeated rows are
     packed as often as they occur. Other columns are not read. An empty table gives no rows.
     ``vocabulary`` is a tokenizer file that every executor can read.
@@ -171,17 +184,31 @@ def pack_documents(
     # A pattern uses up one of its lengths or is one best fit, so lengths bound the plan, not rows.
     plan = spark.createDataFrame(slots, "length long, first long, last long, shift long, offset long")
     plan = plan.groupBy("length").agg(F.sort_array(F.collect_list(F.struct("first", "last", "shift", "offset"))).alias("slots"))
+    # Each lot gets its own part of the plan, so that the ids are dealt out once only.
+    mine = F.filter("slots", lambda s: (s["first"] < F.col("before") + F.col("count")) & (F.col("before") < s["last"]))
+    lots = lots.join(plan, "length").select("length", "lot", "before", mine.alias("slots"))
 
     rank = F.row_number().over(Window.partitionBy("length", "lot").orderBy("id", "piece")) - 1
     ranked = pieces.withColumn("lot", lot).withColumn("rank", rank).join(lots, ["length", "lot"]).withColumn(
         "rank", F.col("rank") + F.col("before"))
     slot = F.filter("slots", lambda s: (s["first"] <= F.col("rank")) & (F.col("rank") < s["last"]))[0]
-    return ranked.join(plan, "length").withColumn("slot", slot).select(
-        F.col("id").alias(id_col), "piece", "start", "length", "ids_crc32",
+    return ranked.withColumn("slot", slot).select(
+        F.col("id").alias(id_col), "piece", "start", "length", "ids",
         (F.col("rank") + F.col("slot.shift")).alias("sequence_id"), F.col("slot.offset").alias("offset"))
 
 
+@F.pandas_udf(LongType())
+def ids_checksum(ids: pd.Series) -> pd.Series:
+    """CRC32 of token ids as little-endian 32-bit numbers."""
+    return ids.map(lambda x: zlib.crc32(np.asarray(x, "<u4").tobytes()))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in sequences of 2048 tokens, by the tokenizer file in ``TOKENIZER_DIR``."""
+    """Places of all documents in sequences of 2048 tokens, by the tokenizer file in ``TOKENIZER_DIR``.
+
+    ``ids_crc32`` stands for the ids of a piece.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    packed = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    return packed.select(
+        "doc_id", "piece", "start", "length", ids_checksum("ids").alias("ids_crc32"), "sequence_id", "offset")

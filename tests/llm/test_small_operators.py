@@ -11,7 +11,7 @@ import xxhash
 
 from deedflow.llm.exact import exact_duplicates
 from deedflow.llm.lines import drop_repeated_lines
-from deedflow.llm.packing import VOCABULARY, pack_documents, plan_patterns
+from deedflow.llm.packing import VOCABULARY, ids_checksum, pack_documents, plan_patterns
 from deedflow.llm.simhash import fingerprint, near_duplicates
 
 DOCS = "doc_id long, text string, size int, open string"
@@ -90,12 +90,17 @@ def test_packing_round_trip(spark):
     got = pack_documents(spark.createDataFrame(rows, DOCS), path, capacity=256).collect()
     for i, text, *_ in rows:
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [0], "<u4")
-        mine = sorted({(r.piece, r.start, r.length, r.ids_crc32) for r in got if r.doc_id == i})
+        mine = sorted({(r.piece, r.start, r.length, tuple(r.ids)) for r in got if r.doc_id == i})
         assert [m[0] for m in mine] == list(range(-(-len(ids) // 256))) and sum(m[2] for m in mine) == len(ids)
-        assert all(zlib.crc32(ids[s:s + n].tobytes()) == c for _, s, n, c in mine)
+        assert all(tuple(ids[s:s + n].tolist()) == t for _, s, n, t in mine)
         assert all(n == 256 for _, _, n, _ in mine[1:])
     places = sorted((r.sequence_id, r.offset, r.length) for r in got)
     for (s, o, n), (s2, o2, _) in zip(places, places[1:]):
         assert (o2 == o + n and s2 == s) or (s2 > s and o2 == 0)
     assert all(o + n <= 256 for _, o, n in places)
     assert pack_documents(spark.createDataFrame([], DOCS), path).count() == 0
+
+
+def test_checksum_of_ids(spark):
+    got = spark.createDataFrame([([1, 70000],), ([0],)], "ids array<int>").select(ids_checksum("ids")).collect()
+    assert [r[0] for r in got] == [zlib.crc32(np.array(x, "<u4").tobytes()) for x in ([1, 70000], [0])]
