@@ -23,10 +23,10 @@ def _documents(rows: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with a language: those without any letter go."""
+    """Documents with at least one letter, all of them also where no language is known to learn from."""
+    written = docs.select(*COLUMNS).filter(F.col("text").rlike(r"\p{L}"))
     model = language.fit_language_model(docs)
-    found = language.predict_languages(docs.select(*COLUMNS), model)
-    return found.filter(F.col("lang_pred") != language.UNKNOWN).select(*COLUMNS)
+    return language.predict_languages(written, model).select(*COLUMNS)
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
