@@ -17,26 +17,30 @@ def drop_repeated_lines(
     smaller id or further up in the same one, is a later occurrence, and the lines that later
     occurrences cover are removed. A window that overlaps its own first occurrence (as in a
     run of one repeated line) does not count as later. Texts of fewer lines stay as they are.
-    NULL text counts as empty. Rows with equal ids count as one document and all come back.
-    Other columns are not read.
+    NULL text counts as empty, and a NULL id as the largest. Rows with equal ids count as one
+    document and all come back, each without the repeated lines of its own text. Other columns
+    are not read.
 
     First occurrences are minimums, combined before the shuffle, so a passage found in a
     large share of all rows reaches a task as one row per input partition.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    texts = texts.withColumn("row", F.xxhash64("id", "text"))
     lines = F.split("text", "\n", -1)
     hashes = F.transform(
         F.sequence(F.lit(1), F.greatest(F.size("l") - (window - 1), F.lit(1))),
         lambda i: F.struct(i.alias("pos"), F.xxhash64(F.slice("l", i, window)).alias("h1"),
                            F.hash(F.slice("l", i, window)).alias("h2")))
-    windows = texts.select("id", lines.alias("l")).filter(F.size("l") >= window).select(
-        "id", F.explode(hashes).alias("w")).select("id", "w.*")
+    windows = texts.select("id", "row", lines.alias("l")).filter(F.size("l") >= window).select(
+        "id", "row", F.explode(hashes).alias("w")).select("id", "row", "w.*")
     first = windows.groupBy("h1", "h2").agg(
-        F.min(F.struct("id", "pos")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+        F.min(F.struct(F.isnull("id").alias("no_id"), "id", "pos")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    # No id comes before the first one, so a different id is a later one.
     later = windows.join(first, ["h1", "h2"]).filter(
-        (F.col("id") > F.col("first.id")) | (F.col("pos") >= F.col("first.pos") + window))
-    covered = later.groupBy("id").agg(F.sort_array(F.collect_set("pos")).alias("starts"))
-    marked = texts.join(covered, "id", "left").select("id", "text", lines.alias("l"), F.flatten(F.transform(
+        ~F.col("id").eqNullSafe(F.col("first.id")) | (F.col("pos") >= F.col("first.pos") + window))
+    covered = later.groupBy(F.col("id").alias("of"), "row").agg(F.sort_array(F.collect_set("pos")).alias("starts"))
+    same = (texts["row"] == covered["row"]) & texts["id"].eqNullSafe(covered["of"])
+    marked = texts.join(covered, same, "left").select("id", "text", lines.alias("l"), F.flatten(F.transform(
         F.coalesce("starts", F.array().cast("array<int>")), lambda p: F.sequence(p, p + (window - 1)))).alias("gone"))
     stays = F.transform(
         F.array_except(F.sequence(F.lit(1), F.size("l")), F.col("gone")), lambda i: F.element_at("l", i))

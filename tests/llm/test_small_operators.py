@@ -67,6 +67,12 @@ def test_repeated_lines(spark):
     assert drop_repeated_lines(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_repeated_lines_with_missing_and_shared_ids(spark):
+    rows = [(None, "a\nb\nc\nq", 1, ""), (1, "a\nb\nc", 1, ""), (2, "x\na\nb\nc", 1, ""), (2, "k\nl\nm\nn", 1, "")]
+    got = {(r.doc_id, r.text, r.n_removed) for r in drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {(None, "q", 3), (1, "a\nb\nc", 0), (2, "x", 3), (2, "k\nl\nm\nn", 0)}
+
+
 def test_plan_uses_every_piece_once():
     rng = np.random.default_rng(1)
     counts = {int(k): int(v) for k, v in zip(rng.choice(np.arange(1, 2049), 400, replace=False), rng.integers(1, 300, 400))}
