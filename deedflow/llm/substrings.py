@@ -15,8 +15,8 @@ equal there are exactly the repeated strings:
 
 A pass sends each distinct key once per block of documents with the smallest id that has
 it, so a passage found in a third of all rows costs one entry per block, not per row.
-Digits travel as hashes: two different strings would have to agree in over 70 bits to be
-taken for equal.
+Digits and texts travel as hashes of 64 bits each: two different runs would have to agree in
+both to be taken for equal, and two different windows in all 64 bits of theirs.
 """
 
 from __future__ import annotations
@@ -95,15 +95,15 @@ def _compare(messages: DataFrame, step: int) -> DataFrame:
 
     def mark(table: pa.Table) -> pa.Table:
         bodies = [_unpack(x.as_py()) for x in table["body"]]
-        keys, ids = np.concatenate([b[0] for b in bodies]), np.concatenate([b[1] for b in bodies]).view(np.int64)
-        order = np.lexsort((ids, keys))
-        keys, ids = keys[order], ids[order]
-        starts = _starts(keys)
+        keys, texts, ids = np.concatenate(bodies, axis=1)
+        ids = ids.view(np.int64)
+        order = np.lexsort((ids, texts, keys))
+        keys, texts, ids = keys[order], texts[order], ids[order]
+        starts = _starts(keys, texts)
         least = np.repeat(ids[starts], np.diff(starts, append=len(keys)))
-        digits = keys >> np.uint64(32)
-        groups = _starts(digits)
-        texts = np.diff(np.searchsorted(starts, groups), append=len(starts))
-        mixed = np.repeat(texts > 1, np.diff(groups, append=len(keys)))
+        groups = _starts(keys)
+        several = np.diff(np.searchsorted(starts, groups), append=len(starts)) > 1
+        mixed = np.repeat(several, np.diff(groups, append=len(keys)))
         state = np.empty(len(keys), np.uint8)
         state[order] = np.where(ids > least, 1, np.where(mixed, 2, 0))
         parts = np.split(state, np.cumsum([len(b[0]) for b in bodies])[:-1])
@@ -242,8 +242,7 @@ class _Runs:
     def entries(self) -> _Entries:
         text = _mix(self.windows[self.first] * np.uint64(_ODD[0]) + self.windows[self.last] * np.uint64(_ODD[1])
                     + (self.last - self.first).astype(np.uint64))
-        keys = (self.digits << np.uint64(32)) | (text >> np.uint64(32))
-        return _Entries((self.digits >> np.uint64(32)) % np.uint64(self.buckets), keys, self.ids)
+        return _Entries((self.digits >> np.uint64(32)) % np.uint64(self.buckets), self.digits, text, self.ids)
 
     def states(self, answers: dict, section: int) -> np.ndarray:
         return self.entries().answer(answers, 1, section)
@@ -254,19 +253,18 @@ class _Runs:
         places = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
         keys = self.windows[places]
         spread = _mix(keys * np.uint64(_ODD[2]) + np.repeat(self.digits[chosen], count))
-        return self.at + places, _Entries(spread % np.uint64(self.buckets), keys, np.repeat(self.ids[chosen], count))
+        return self.at + places, _Entries(spread % np.uint64(self.buckets), keys, np.zeros_like(keys), np.repeat(self.ids[chosen], count))
 
 
 class _Entries:
-    """Keys with ids, dealt to buckets; each distinct key is sent once, with its smallest id."""
+    """Keys and texts (0 for single windows) with ids, dealt to buckets; each distinct pair is sent
+    once, with its smallest id."""
 
-    def __init__(self, buckets: np.ndarray, keys: np.ndarray, ids: np.ndarray):
-        self.order = np.lexsort((ids, keys, buckets))
-        self.buckets, self.keys, self.ids = buckets[self.order], keys[self.order], ids[self.order]
-        new = np.ones(len(keys), bool)
-        new[1:] = (self.keys[1:] != self.keys[:-1]) | (self.buckets[1:] != self.buckets[:-1])
-        self.distinct = np.flatnonzero(new)
-        self.group = np.cumsum(new) - 1
+    def __init__(self, buckets: np.ndarray, keys: np.ndarray, texts: np.ndarray, ids: np.ndarray):
+        self.order = np.lexsort((ids, texts, keys, buckets))
+        self.buckets, self.keys, self.texts, self.ids = (x[self.order] for x in (buckets, keys, texts, ids))
+        self.distinct = _starts(self.buckets, self.keys, self.texts)
+        self.group = np.repeat(np.arange(len(self.distinct)), np.diff(self.distinct, append=len(keys)))
 
     def _by_bucket(self) -> Iterator[tuple[int, slice]]:
         buckets = self.buckets[self.distinct]
@@ -275,8 +273,8 @@ class _Entries:
             yield int(buckets[a]), slice(a, b)
 
     def messages(self, block: str, section: int) -> pa.Table:
-        keys, ids = self.keys[self.distinct], self.ids[self.distinct]
-        sent = [(bucket, _pack(keys[s], ids[s])) for bucket, s in self._by_bucket()]
+        keys, texts, ids = (x[self.distinct] for x in (self.keys, self.texts, self.ids))
+        sent = [(bucket, _pack(keys[s], texts[s], ids[s])) for bucket, s in self._by_bucket()]
         return pa.table({
             "block": [block] * len(sent), "section": pa.array([section] * len(sent), pa.int32()),
             "bucket": pa.array([b for b, _ in sent], pa.int32()), "body": pa.array([x for _, x in sent], pa.binary()),
@@ -324,20 +322,22 @@ def _leftmost_least(values: np.ndarray, width: int) -> np.ndarray:
     return place
 
 
-def _starts(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal neighbours starts."""
-    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[:len(values)])
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of neighbours starts that are equal in all columns."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([values[1:] != values[:-1] for values in columns])
+    return np.flatnonzero(new)
 
 
-def _pack(keys: np.ndarray, ids: np.ndarray) -> bytes:
-    """Two columns of 64-bit values, byte planes apart, so that equal high bytes compress away."""
-    both = np.concatenate([keys, ids.view(np.uint64)])
-    return zstandard.compress(both.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+def _pack(keys: np.ndarray, texts: np.ndarray, ids: np.ndarray) -> bytes:
+    """Three columns of 64-bit values, byte planes apart, so that equal high bytes compress away."""
+    together = np.concatenate([keys, texts, ids.view(np.uint64)])
+    return zstandard.compress(together.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _unpack(body: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(body), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view(np.uint64).reshape(2, -1)
+    return np.ascontiguousarray(planes.T).view(np.uint64).reshape(3, -1)
 
 
 def _answers(replies: pa.Table) -> dict[tuple[int, int, int], bytes]:

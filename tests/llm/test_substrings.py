@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from deedflow.llm.substrings import remove_repeats
+from deedflow.llm.substrings import _Runs, remove_repeats
 
 
 def expected(rows, threshold):
@@ -61,6 +62,14 @@ def test_carries_columns_and_keeps_characters_whole(spark):
     assert bytes(got[2].kept).decode() == "b" + text[25:]
 
 
+def test_many_texts_around_one_passage_stay_apart():
+    """Invented hashes: runs that share their first digit, each with a text of its own."""
+    n = 400_000
+    windows, at = np.random.default_rng(4).integers(0, 2**64, n, np.uint64), np.arange(n)
+    runs = _Runs(0, windows, at, at, np.full(n, 7, np.uint64), at, 1)
+    assert len(runs.entries().distinct) == n
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeats(docs).collect() == []
