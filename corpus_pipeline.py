@@ -31,15 +31,18 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def new_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without repeated lines; those of which nothing is left go."""
-    left = lines.drop_repeated_lines(docs).filter(F.trim("text") != "").select("doc_id", "text").dropDuplicates(["doc_id"])
-    others = docs.select("doc_id", "lang", "source").dropDuplicates(["doc_id"])
-    return _documents(left.join(others, "doc_id"))
+    return _documents(lines.drop_repeated_lines(docs, carried=["lang", "source"])).filter(F.trim("text") != "")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates."""
-    first = simhash.near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*COLUMNS)
+    """One document, that with the smallest id, of each group of near duplicates.
+
+    A NULL id counts as the largest. Documents that share an id are told apart by their content.
+    """
+    key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64(*COLUMNS).alias("content"))
+    rows = docs.select(*COLUMNS, key.alias("key"))
+    first = simhash.near_duplicates(rows, id_col="key").filter("key = component_id").select("key").distinct()
+    return rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select(*COLUMNS)
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ WINDOW = 3
 
 
 def drop_repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW, carried: Sequence[str] = ()
 ) -> DataFrame:
-    """``id_col``, ``text`` (what stays), ``n_lines`` and ``n_removed`` for every row of ``docs``.
+    """``id_col``, ``text`` (what stays), ``n_lines``, ``n_removed`` and ``carried`` for every row of ``docs``.
 
     Every ``window`` consecutive lines are hashed. A window seen before, in a document with a
     smaller id or further up in the same one, is a later occurrence, and the lines that later
@@ -24,7 +26,9 @@ def drop_repeated_lines(
     First occurrences are minimums, combined before the shuffle, so a passage found in a
     large share of all rows reaches a task as one row per input partition.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    others = {f"carried_{i}": name for i, name in enumerate(carried)}
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
+                        *(F.col(name).alias(c) for c, name in others.items()))
     texts = texts.withColumn("row", F.xxhash64("id", "text"))
     lines = F.split("text", "\n", -1)
     hashes = F.transform(
@@ -40,7 +44,7 @@ def drop_repeated_lines(
         ~F.col("id").eqNullSafe(F.col("first.id")) | (F.col("pos") >= F.col("first.pos") + window))
     covered = later.groupBy(F.col("id").alias("of"), "row").agg(F.sort_array(F.collect_set("pos")).alias("starts"))
     same = (texts["row"] == covered["row"]) & texts["id"].eqNullSafe(covered["of"])
-    marked = texts.join(covered, same, "left").select("id", "text", lines.alias("l"), F.flatten(F.transform(
+    marked = texts.join(covered, same, "left").select(*others, "id", "text", lines.alias("l"), F.flatten(F.transform(
         F.coalesce("starts", F.array().cast("array<int>")), lambda p: F.sequence(p, p + (window - 1)))).alias("gone"))
     stays = F.transform(
         F.array_except(F.sequence(F.lit(1), F.size("l")), F.col("gone")), lambda i: F.element_at("l", i))
@@ -48,7 +52,8 @@ def drop_repeated_lines(
         F.col("id").alias(id_col),
         F.when(F.size("gone") == 0, F.col("text")).otherwise(F.array_join(stays, "\n")).alias("text"),
         F.size("l").cast("long").alias("n_lines"),
-        F.size(F.array_distinct("gone")).cast("long").alias("n_removed"))
+        F.size(F.array_distinct("gone")).cast("long").alias("n_removed"),
+        *(F.col(c).alias(name) for c, name in others.items()))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
