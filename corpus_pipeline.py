@@ -23,10 +23,14 @@ def _documents(rows: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with at least one letter, all of them also where no language is known to learn from."""
+    """Documents with at least one letter; a missing language is filled with the predicted one.
+
+    Where no document has a language to learn from, all stay without.
+    """
     written = docs.select(*COLUMNS).filter(F.col("text").rlike(r"\p{L}"))
     model = language.fit_language_model(docs)
-    return language.predict_languages(written, model).select(*COLUMNS)
+    found = F.when(F.col("lang_pred") != language.UNKNOWN, F.col("lang_pred"))
+    return language.predict_languages(written, model).withColumn("lang", F.coalesce("lang", found)).select(*COLUMNS)
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,13 @@ def test_unlabelled_documents_stay(spark):
     assert sorted(r.doc_id for r in got.collect()) == [1, 4] and got.columns == list(corpus_pipeline.COLUMNS)
 
 
+def test_missing_language_is_predicted(spark):
+    words = {"aa": "the house and the garden with trees ", "bb": "für zwölf größere Bücher übrig "}
+    rows = [(i, words[k] * 4, None if i < 4 else k, k, 0) for i in range(80) for k in [("aa", "bb")[i % 2]]]
+    got = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, DOCUMENTS), "").collect()
+    assert len(got) == 80 and all(r.lang == r.source for r in got)
+
+
 def test_documents_with_shared_or_missing_ids_stay(spark):
     texts = [" ".join(f"{word}{i}" for i in range(40)) for word in "abcde"]
     rows = [(i, t, "en", s, len(t)) for i, t, s in zip([1, 1, None, None, 2], texts, "pqrst")]
