@@ -70,6 +70,14 @@ def test_licences_and_fingerprints(spark):
     got = {r.doc_id: r.family for r in find_licences(docs).collect()}
     assert got == {100: "MIT", 101: "unknown"}
 
+    around = " ".join(f"plain words number {i}" for i in range(100))
+    texts = {1: "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+             2: "Redistribution and use in source and binary forms, with or without modification, are permitted",
+             3: "SPDX-License-Identifier: MIT", 4: f"{around} Released under the MIT License. {around}"}
+    docs = spark.createDataFrame(plain + [(100 + i, t, "x") for i, t in texts.items()], "doc_id long, text string, family string")
+    got = sorted((r.doc_id, r.family) for r in find_licences(docs).collect())
+    assert got == [(101, "MIT"), (102, "BSD"), (103, "MIT"), (104, "MIT")]
+
     rows = plain + [(200, plain[0][1], "x"), (201, None, "x"), (202, "", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, family string")
     prints = fingerprints(docs, build_lexicon(docs, lowest=0.0, highest=1.0), ["doc_id"])
