@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from functools import cache
+from functools import cache, partial
 
 #: How byte-level tokenizers cut a text before they merge bytes.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
@@ -17,7 +17,9 @@ def _byte_of_sign() -> dict[str, int]:
 
 
 class BytePairs:
-    """The ids of a byte-level BPE file; names of special tokens in a text are plain text.
+    """The ids of a byte-level BPE file.
+
+    ``encode`` takes the names of special tokens in a text as plain text, ``encode_special`` as those tokens.
 
     Merging the pair with the lowest id first gives the same ids as the file's list of merges
     where that list makes ids in rising order. Files for which this does not hold, or which
@@ -30,7 +32,7 @@ class BytePairs:
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
         model, cut = settings["model"], settings["pre_tokenizer"] or {}
-        special = {t["content"] for t in settings["added_tokens"]}
+        special = {t["content"]: t["id"] for t in settings["added_tokens"]}
         merges = [m.split(" ") if isinstance(m, str) else m for m in model.get("merges", ())]
         made = [model["vocab"][a + b] for a, b in merges]
         if (model["type"], cut.get("type"), cut.get("use_regex", True), cut.get("add_prefix_space")) != ("BPE", "ByteLevel", True, False) or (
@@ -41,7 +43,8 @@ class BytePairs:
         self.spelled = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
             self.spelled[i] = token
-        self.encode = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.encode, self.encode_special = encoding.encode_ordinary, partial(encoding.encode, allowed_special="all")
 
 
 @cache

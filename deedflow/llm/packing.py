@@ -10,10 +10,9 @@ their places in the plan, so no task or driver ever sees all pieces.
 from __future__ import annotations
 
 import os
-import re
 import zlib
+from array import array
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -22,38 +21,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from deedflow.llm.bytepairs import byte_pairs
 from deedflow.sources.workspace import store
 
 CAPACITY = 2048
 VOCABULARY = "byte_bpe_50k.json"
-#: Places where every split pattern of a byte-level tokenizer starts a new word.
-_WORDS = re.compile(r"(?<=[^\W_])(?=[.,])|(?<=[\w.,])(?= \w)")
 _PIECE = "id long, piece int, start long, length long, ids array<int>"
 #: Tokens that a task gathers before it hands pieces on.
 _GATHERED = 1 << 20
 
 
-class _Tokens(dict):
-    """The ids of each stretch of text seen, as little-endian bytes; cleared when it grows large."""
-
-    def __init__(self, path: str, most: int = 500_000):
-        from tokenizers import Tokenizer
-
-        self.tokenizer, self.most = Tokenizer.from_file(path), most
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        ids = self[word] = np.array(
-            self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        return ids
-
-
-@cache
-def _tokens(path: str) -> _Tokens:
-    return _Tokens(path)
-
-
 def token_pieces(docs: DataFrame, vocabulary: str, id_col: str, text_col: str, capacity: int) -> DataFrame:
     """Each document's ids, closed by id 0, as pieces of at most ``capacity``; the first may be shorter."""
 
@@ -64,11 +41,11 @@ def token_pieces(docs: DataFrame, vocabulary: str, id_col: str, text_col: str, c
         return pa.RecordBatch.from_arrays([*columns, tokens], ["id", "piece", "start", "length", "ids"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _tokens(vocabulary)
+        encode = byte_pairs(vocabulary).encode_special
         rows, gathered, size = [], [], 0
         for batch in batches:
             for i, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-                ids = b"".join(map(known.__getitem__, _WORDS.split(text.as_py() or ""))) + bytes(4)
+                ids = array("I", encode(text.as_py() or "")).tobytes() + bytes(4)
                 n = len(ids) // 4
                 edges = [0, *range(n % capacity or min(n, capacity), n + 1, capacity)]
                 rows += [(i, k, a, b - a) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
@@ -165,10 +142,11 @@ def pack_documents(
     A sequence is the ``ids`` of its pieces in order of ``offset``.
     NULL text counts as empty and makes one piece of the closing id alone. Repeated rows are
     packed as often as they occur. Other columns are not read. An empty table gives no rows.
-    ``vocabulary`` is a tokenizer file that every executor can read.
+    ``vocabulary`` is a byte-level BPE file that every executor can read.
     """
     pieces = store(token_pieces(docs, vocabulary, id_col, text_col, capacity), "pieces")
-    spark, lot = pieces.sparkSession, F.pmod(F.xxhash64("id", "piece"), F.lit(512))
+    spark, n_lots = pieces.sparkSession, 256 + pieces.count() // 100_000
+    lot = F.pmod(F.xxhash64("id", "piece"), F.lit(n_lots))
     lots = pieces.groupBy("length", lot.alias("lot")).count()
     before = Window.partitionBy("length").orderBy("lot").rowsBetween(Window.unboundedPreceding, -1)
     lots = store(lots.withColumn("before", F.coalesce(F.sum("count").over(before), F.lit(0))), "lots")
