@@ -24,6 +24,11 @@ def test_exact_duplicates(spark):
     assert got == {5: (2, 2, False), 2: (2, 2, True), 9: (9, 1, True), 1: (1, 2, True), 4: (1, 2, False),
                    7: (7, 1, True), 8: (6, 2, False), 6: (6, 2, True), 3: (3, 1, True)}
     assert exact_duplicates(spark.createDataFrame([], DOCS)).count() == 0
+    rows = [(None, "a b"), (3, "a  b"), (None, "c"), (None, "c\n"), (None, "c "), (4, "d"), (4, "d")]
+    got = exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id or 0), r.keep_id, r.group_size, r.kept) for r in got if r.group_size == 2 and r.keep_id) == [
+        (0, 3, 2, False), (3, 3, 2, True), (4, 4, 2, True), (4, 4, 2, True)]
+    assert sorted((r.group_size, r.kept) for r in got if not r.keep_id) == [(1, True), (2, True), (2, True)]
 
 
 def test_fingerprint_matches_definition():
