@@ -26,7 +26,7 @@ from deedflow.sources.workspace import store
 VOCABULARY = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
 #: Characters of text that are aligned in one go.
-_GATHERED = 4_000_000
+_GATHERED = 400_000
 
 
 class Aligner:
