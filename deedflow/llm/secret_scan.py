@@ -56,14 +56,15 @@ LEAST_NOVELTY = 5.5
 def identifier_dictionary(docs: DataFrame, text_col: str = "text", size: int = DICTIONARY_BYTES) -> bytes:
     """The words of 4 to 40 letters that occur most often in all texts, the commonest last, then ``COMMON``.
 
-    It has at most ``size`` bytes, as a compressor can use only so many. Near the end of a dictionary words are cheapest to refer to. Ties are in alphabetical order.
+    Only words that occur once in 100 texts or oftener are looked at; where texts hold N words on
+    average, there are at most 100 N of them. The dictionary has at most ``size`` bytes, as a
+    compressor can use only so many. Near the end of a dictionary words are cheapest to refer to. Ties are in alphabetical order.
     """
     found = docs.select(F.explode(words(F.col(text_col))).alias("word")).filter(F.length("word").between(4, 40))
-    top = found.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size // 5)
+    top = found.groupBy("word").count().where(F.col("count") * 100 >= docs.count()).collect()
     common = " ".join(COMMON).encode()
     out, left = [], size - len(common)
-    for row in top.collect():
-        word = row["word"].encode()
+    for _, word in sorted((-row["count"], row["word"].encode()) for row in top):
         left -= len(word) + 1
         if left < 0:
             break
