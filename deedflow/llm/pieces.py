@@ -1,11 +1,15 @@
 """SentencePiece encoding and decoding by a weighted finite-state transducer.
 
-The transducer is compiled once per task from a model file: the normaliser (blanks become
+The transducer is compiled once per process from a model file: the normaliser (blanks become
 the mark "▁", one is put in front), one path per piece from its characters to its id, and
 one per byte for characters that no piece covers. A text composed with it is a lattice, and
 the encoding is its shortest path in the tropical semiring: costs add along a path and the
 smallest total wins.
 
+In a unigram model a piece costs its negated score. A merge model has no costs but an order of
+merges: a piece may follow another only if merging their joined text gives just these two.
+Only the encoding that the merges give passes this test at every step, so one path is left.
+
 Where pieces hold the mark only at their start, every shortest path passes through the
 places where a word begins. The lattice is therefore solved word by word, each distinct word once.
 """
@@ -29,60 +33,86 @@ _RESULT = "ids array<int>, n_tokens long, n_byte_tokens long, round_trip boolean
 
 
 class PieceTransducer:
-    """Encoder and decoder for a SentencePiece model with byte fallback and identity normaliser.
-
-    Costs are the negated scores of a unigram model. A merge model has ranks instead of
-    scores; by Zipf's law a piece of rank r costs log r.
-    """
+    """Encoder and decoder for a unigram or merge model with byte fallback and no normaliser of its own."""
 
     def __init__(self, path: str, most: int = 1_000_000):
-        from sentencepiece import SentencePieceProcessor
-
-        model = SentencePieceProcessor(model_file=path)
-        size = model.get_piece_size()
-        scores = [model.get_score(i) for i in range(size)]
-        ranked = min(scores) < -1000
-        self.pieces = [model.id_to_piece(i) for i in range(size)]
-        self.bytes = {int(p[3:5], 16): i for i, p in enumerate(self.pieces) if model.is_byte(i)}
+        from sentencepiece import sentencepiece_model_pb2 as proto
+
+        model = proto.ModelProto()
+        with open(path, "rb") as file:
+            model.ParseFromString(file.read())
+        rules, kind, kinds = model.normalizer_spec, model.trainer_spec, model.SentencePiece
+        if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.escape_whitespaces or kind.treat_whitespace_as_suffix:
+            raise ValueError(f"the model changes texts before it encodes them: {path}")
+        if kind.model_type not in (kind.UNIGRAM, kind.BPE) or not kind.byte_fallback:
+            raise ValueError(f"neither a unigram nor a merge model with byte fallback: {path}")
+        self.merges = kind.model_type == kind.BPE
+        self.pieces = [p.piece for p in model.pieces]
         self.spelled = [p.replace(MARK, " ").encode() for p in self.pieces]
+        self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == kinds.BYTE}
         for byte, i in self.bytes.items():
             self.spelled[i] = bytes([byte])
-        self.trie, plain, inner = {}, [], False
+        self.scores = {p.piece: p.score for p in model.pieces if p.type in (kinds.NORMAL, kinds.USER_DEFINED)}
+        self.trie = {}
         for i, p in enumerate(self.pieces):
-            if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
+            if p in self.scores:
                 state = self.trie
                 for char in p:
                     state = state.setdefault(char, {})
-                plain.append(math.log(2 - scores[i]) if ranked else -scores[i])
-                state[""] = plain[-1], i.to_bytes(4, "little")
-                inner |= MARK in p.lstrip(MARK)
-        self.fallback = max(plain) + 10
-        self.prefix = model.encode("a", out_type=str)[0].startswith(MARK)
-        self.split = not inner
-        self.known, self.most = {}, most
+                state[""] = 0.0 if self.merges else -self.scores[p], p, i.to_bytes(4, "little")
+        self.fallback = 0.0 if self.merges else 10 - min(self.scores.values())
+        self.prefix, self.split = rules.add_dummy_prefix, not any(MARK in p.lstrip(MARK) for p in self.scores)
+        self.known, self.pairs, self.n_pairs, self.most = {}, {}, 0, most
 
     def normalise(self, text: str) -> str:
         return ((" " if self.prefix and text else "") + text).replace(" ", MARK)
 
+    def merged(self, text: str) -> list[str]:
+        """``text`` after all merges: that of the highest score first, the leftmost of equal ones."""
+        parts, scores = list(text), self.scores
+        while len(parts) > 1:
+            best, at = max((scores.get(a + b, -math.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if best == -math.inf:
+                break
+            parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
+        return parts
+
+    def may_follow(self, before: str, piece: str) -> bool:
+        """Whether a merge model can have ``piece`` right after ``before`` (nothing at the start of a word)."""
+        if self.n_pairs >= self.most:
+            self.pairs.clear()
+            self.n_pairs = 0
+        self.n_pairs += 1
+        found = self.merged(before + piece) == [p for p in (before, piece) if p]
+        self.pairs.setdefault(before, {})[piece] = found
+        return found
+
     def shortest_path(self, word: str) -> bytes:
         """Ids on the cheapest path through the lattice of ``word``, as little-endian bytes."""
-        n, trie, fallback = len(word), self.trie, self.fallback
-        costs, steps = [0.0] + [math.inf] * n, [None] * (n + 1)
+        n, trie, fallback, merges = len(word), self.trie, self.fallback, self.merges
+        costs, steps = [0.0] + [math.inf] * n, [(0, "", b"")] + [None] * n
         for i in range(n):
-            state, base = trie, costs[i]
-            for end in range(i, n):
-                state = state.get(word[end])
+            if steps[i] is None:
+                continue
+            state, base, before = trie, costs[i], steps[i][1]
+            followers = self.pairs.get(before, {}) if merges else {}
+            for end in range(i + 1, n + 1):
+                state = state.get(word[end - 1])
                 if state is None:
                     break
-                arc = state.get("")
-                if arc is not None and base + arc[0] < costs[end + 1]:
-                    costs[end + 1], steps[end + 1] = base + arc[0], (i, arc[1])
-            if base + fallback < costs[i + 1] and "" not in trie.get(word[i], ()):
+                if "" in state:
+                    cost, piece, ids = state[""]
+                    if base + cost < costs[end]:
+                        allowed = not merges or followers.get(piece)
+                        if allowed or allowed is None and self.may_follow(before, piece):
+                            costs[end], steps[end] = base + cost, (i, piece, ids)
+            char = word[i]
+            if char not in self.scores and base + fallback < costs[i + 1] and (not merges or self.may_follow(before, char)):
                 costs[i + 1] = base + fallback
-                steps[i + 1] = i, b"".join(self.bytes[b].to_bytes(4, "little") for b in word[i].encode())
+                steps[i + 1] = i, char, b"".join(self.bytes[b].to_bytes(4, "little") for b in char.encode())
         out = []
         while n:
-            n, ids = steps[n]
+            n, _, ids = steps[n]
             out.append(ids)
         return b"".join(reversed(out))
 
