@@ -15,13 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.llm.words import words
-from deedflow.sources.workspace import store
 
 SALTS = 8
 #: Each subset keeps one in this many of the lexicon's terms; every salt has one of each size.
 SHARES = (8, 32, 128, 512)
 DIGITS = 4
 EMPTY = "-" * DIGITS
+SLOTS = 1 << 21
 
 
 def _terms(text: Column) -> Column:
@@ -33,41 +33,49 @@ def _one_in(share: int, salt: int):
     return lambda term: F.pmod(F.xxhash64(term, F.lit(salt)), F.lit(share)) == 0
 
 
-def build_lexicon(docs: DataFrame, text_col: str = "text", lowest: float = 0.002, highest: float = 0.2) -> DataFrame:
-    """Terms (column ``term``) found in at least ``lowest`` and at most ``highest`` of all rows.
+def _slot(term: Column) -> Column:
+    return F.pmod(term, F.lit(SLOTS))
 
-    Its size has a bound that does not grow with the corpus: texts of D distinct terms on
-    average hold at most D / ``lowest`` terms that frequent.
+
+def build_lexicon(docs: DataFrame, text_col: str = "text", lowest: float = 0.002, highest: float = 0.2) -> list[int]:
+    """The lexicon as a set of bits, 64 to a number: terms in at least ``lowest`` and at most ``highest`` of all rows.
+
+    Terms are counted by one of two million slots that their hash gives. Now and then a rare
+    term shares the slot of a frequent one and counts as known, in every text alike. So the
+    lexicon has a fixed size, whatever the corpus, and every task can hold it.
     """
-    terms = docs.select(F.explode(_terms(F.col(text_col))).alias("term"))
+    slots = docs.select(F.explode(F.array_distinct(F.transform(_terms(F.col(text_col)), _slot))).alias("slot"))
     total = docs.count()
-    counted = terms.groupBy("term").count()
-    return store(counted.filter(F.col("count").between(lowest * total, highest * total)).select("term"), "lexicon")
+    known = slots.groupBy("slot").count().where(F.col("count").between(lowest * total, highest * total))
+    numbers = known.groupBy(F.shiftright("slot", 6).cast("int").alias("number")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("slot") % 64).cast("int"))).alias("bits"))
+    lexicon = [0] * (SLOTS // 64)
+    for row in numbers.collect():
+        lexicon[row["number"]] = row["bits"]
+    return lexicon
 
 
-def fingerprints(docs: DataFrame, lexicon: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
-    """``keys`` and ``fingerprint``, one row per distinct key.
+def with_fingerprint(docs: DataFrame, lexicon: list[int], text_col: str = "text", name: str = "fingerprint") -> DataFrame:
+    """``docs`` with the fingerprint of a text column as column ``name``.
 
     Equal texts have equal fingerprints. A text without lexicon terms (NULL and empty ones
-    too) is hashed by all its terms instead. Rows that repeat a key must repeat its text. Where
-    ``docs`` is already partitioned by one of the keys, it is not shuffled again.
+    too) is hashed by all its terms instead. Every row is hashed on its own, so nothing is
+    shuffled.
     """
-    found = docs.select(*keys, F.explode_outer(_terms(F.col(text_col))).alias("term")).join(
-        F.broadcast(lexicon.withColumn("_known", F.lit(True))), "term", "left")
-    kept = found.groupBy(*keys).agg(
-        F.coalesce(F.bit_xor("term"), F.lit(0)).alias("_whole"),
-        F.sort_array(F.collect_set(F.when(F.col("_known"), F.col("term")))).alias("_terms"))
     # A step per subset size: each array is then computed once and read by the next step.
-    names = [f"_{salt}_{share}" for share in SHARES for salt in range(SALTS)]
-    wider, steps = ["_terms"] * SALTS, kept
+    # One text that Spark turns into an array while it plans, rather than an expression per number.
+    bits = F.split(F.lit(",".join(map(str, lexicon))), ",").cast("array<long>")
+    known = lambda term: F.getbit(F.get(bits, F.shiftright(_slot(term), 6).cast("int")), (_slot(term) % 64).cast("int")) == 1
+    steps = docs.select("*", _terms(F.col(text_col)).alias("_all")).select("*", F.filter("_all", known).alias("_terms"))
+    names, wider = [f"_{salt}_{share}" for share in SHARES for salt in range(SALTS)], ["_terms"] * SALTS
     for share in SHARES:
         subsets = [f"_{salt}_{share}" for salt in range(SALTS)]
         steps = steps.select("*", *(F.filter(w, _one_in(share, salt)).alias(n) for salt, (w, n) in enumerate(zip(wider, subsets))))
         wider = subsets
     digit = lambda terms: F.when(F.size(terms) == 0, EMPTY).otherwise(
         F.lower(F.right(F.lpad(F.hex(F.xxhash64(terms)), 16, "0"), F.lit(DIGITS))))
-    whole = F.when(F.size("_terms") == 0, F.lower(F.lpad(F.hex("_whole"), 16, "0"))).otherwise(F.lit("0" * 16))
-    return steps.select(*keys, F.concat(whole, *map(digit, names)).alias("fingerprint"))
+    whole = F.when(F.size("_terms") == 0, F.lower(F.lpad(F.hex(F.xxhash64("_all")), 16, "0"))).otherwise(F.lit("0" * 16))
+    return steps.select(*(F.col(f"`{c}`") for c in docs.columns if c != name), F.concat(whole, *map(digit, names)).alias(name))
 
 
 def likeness(a: Column, b: Column) -> Column:

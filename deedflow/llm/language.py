@@ -7,7 +7,6 @@ and a document's label is the one with the highest mean probability over all pos
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -31,7 +29,7 @@ class LanguageModel:
 
         Texts are read in full, ``stretch`` bytes at a time, many stretches side by side.
         """
-        clear = [i for i, t in enumerate(texts) if t and self.labels and _LETTER.search(t)]
+        clear = [i for i, t in enumerate(texts) if t and self.labels and any(map(str.isalpha, t))]
         data = [np.frombuffer(texts[i].encode(), np.uint8) for i in clear]
         counts = np.array([-(-len(b) // stretch) for b in data], np.int64)
         owner, pooled = np.repeat(np.arange(len(data)), counts), np.zeros((len(data), len(self.labels)))

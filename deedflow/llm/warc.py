@@ -12,6 +12,7 @@ import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from urllib.parse import quote
 
 import pandas as pd
@@ -34,8 +35,9 @@ def write_archive(
 
     Of equal payloads of at least ``revisit_bytes``, the largest id becomes the response and the
     others revisit records that name it. NULL bodies are empty payloads, a NULL URL gives a
-    record without one. Rows repeated with the response's id are responses too. Other columns are
-    not read. A task that is run again writes new files; the index names only those that count.
+    record without one. Rows repeated with the response's id are responses too. A row without an id
+    is never named by others and comes back without one. All records carry the time of this call.
+    Other columns are not read. A task that is run again writes new files; the index names only those that count.
     """
     body = F.coalesce(F.col(body_col).cast("string"), F.lit(""))
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"), body.alias("body"))
@@ -43,7 +45,9 @@ def write_archive(
     groups = rows.filter(F.octet_length("body") >= revisit_bytes).groupBy(digest.alias("digest")).agg(
         F.max("page_id").alias("response"), F.count("*").alias("n")).filter("n > 1").select("digest", "response")
     marked = rows.withColumn("digest", digest).join(groups, "digest", "left").select(
-        "page_id", "url", "body", "digest", F.when(F.col("response") != F.col("page_id"), F.col("response")).alias("refers_to"))
+        F.col("page_id").cast("string"), "url", "body", "digest",
+        F.when(~F.col("response").eqNullSafe(F.col("page_id")), F.col("response")).cast("string").alias("refers_to"))
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         target, base = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (
@@ -58,22 +62,23 @@ def write_archive(
                         out.close()
                     name, offset = f"{base}/{uuid.uuid4().hex}.warc.gz", 0
                     out = target.open_output_stream(name, compression=None)
-                member = gzip.compress(_record(page, url, text.encode(), sha, refers), 3, mtime=0)
+                member = gzip.compress(_record(page, url, date, text.encode(), sha, refers), 3, mtime=0)
                 out.write(member)
-                index.append((page, url, name, offset, len(member), sha))
+                index.append((int(page) if isinstance(page, str) else None, url, name, offset, len(member), sha))
                 offset += len(member)
-            yield pd.DataFrame(index, columns=["page_id", "url", "file", "offset", "length", "payload_digest"])
+            yield pd.DataFrame(index, columns=["page_id", "url", "file", "offset", "length", "payload_digest"]).astype({"page_id": "Int64"})
         if out:
             out.close()
 
-    return store(marked.withColumn("refers_to", F.col("refers_to").cast("string")).mapInPandas(write, _INDEX), "archive-index")
+    return store(marked.mapInPandas(write, _INDEX), "archive-index")
 
 
-def _record(page, url, payload: bytes, sha: str, refers) -> bytes:
+def _record(page, url, date: str, payload: bytes, sha: str, refers) -> bytes:
     revisit = isinstance(refers, str)
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if revisit else http + payload
-    head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <urn:page:{page}>"]
+    name = f"urn:page:{page}" if isinstance(page, str) else f"urn:uuid:{uuid.uuid4()}"
+    head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <{name}>", f"WARC-Date: {date}"]
     if isinstance(url, str):
         head.append("WARC-Target-URI: " + quote(url, safe="!#$%&'()*+,/:;=?@[]~"))
     head.append(f"WARC-Payload-Digest: sha1:{sha}")
@@ -84,11 +89,11 @@ def _record(page, url, payload: bytes, sha: str, refers) -> bytes:
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def read_archive(index: DataFrame, folder: str, gap: int = 64 << 10, range_bytes: int = 8 << 20) -> DataFrame:
+def read_archive(index: DataFrame, folder: str, gap: int = 64 << 10, range_bytes: int = 8 << 20, task_bytes: int = 16 << 20) -> DataFrame:
     """The records that ``index`` selects, in full; an empty index gives no records.
 
     Records less than ``gap`` bytes apart are fetched in one read of at most ``range_bytes``
-    (or one record). Payloads are checked against their digests; a damaged record raises.
+    (or one record), and there is a task for about ``task_bytes`` of records. Payloads are checked against their digests; a damaged record raises.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -106,10 +111,11 @@ def read_archive(index: DataFrame, folder: str, gap: int = 64 << 10, range_bytes
                 with source.open_input_file(file) as stream:
                     data = stream.read_at(end - begin, begin)
                 yield pd.DataFrame([_parse(gzip.decompress(data[o - begin:o - begin + n])) for _, o, n in places[at:to]],
-                                   columns=[c.split()[0] for c in _RECORD.split(", ")]).astype({"refers_to": "Int64"})
+                                   columns=[c.split()[0] for c in _RECORD.split(", ")]).astype({"page_id": "Int64", "refers_to": "Int64"})
                 at = to
 
-    near = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // task_bytes
+    near = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return near.mapInPandas(read, _RECORD)
 
 
@@ -122,7 +128,7 @@ def _parse(record: bytes) -> tuple:
     digest, kind = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"]
     if kind == "response" and (len(payload) != size or hashlib.sha1(payload).hexdigest() != digest):
         raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
-    number = lambda urn: int(urn.removeprefix("<urn:page:").removesuffix(">"))
+    number = lambda urn: int(urn[len("<urn:page:"):-1]) if urn.startswith("<urn:page:") else None
     refers = number(fields["WARC-Refers-To"]) if kind == "revisit" else None
     return (number(fields["WARC-Record-ID"]), fields.get("WARC-Target-URI"), kind, size, digest, refers,
             payload if kind == "response" else None)

@@ -1,12 +1,15 @@
 """Archives, piece encoding, language, licence and fingerprint operators on small invented rows."""
 
+import gzip
 import os
+import random
+from datetime import datetime
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from deedflow.llm.imatch import build_lexicon, fingerprints, likeness
+from deedflow.llm.imatch import build_lexicon, likeness, with_fingerprint
 from deedflow.llm.language import fit_language_model, predict_languages
 from deedflow.llm.licences import find_licences
 from deedflow.llm.pieces import MODEL, PieceTransducer, encode_pieces
@@ -27,6 +30,23 @@ def test_archive_round_trip(spark, tmp_path):
     assert read_archive(index.limit(0), str(tmp_path)).count() == 0
 
 
+def test_archive_headers_missing_ids_and_tasks(spark, tmp_path):
+    rows = [(None, "http://a", "y" * 1500), (3, "http://b", "y" * 1500), (None, None, None), (None, "http://c", "z" * 1500), (-2, "http://d", "w")]
+    index = write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path))
+    read = read_archive(index, str(tmp_path), task_bytes=200)
+    assert read.rdd.getNumPartitions() > 2
+    assert sorted((r.page_id or 0, r.record_type, r.refers_to or 0, r.payload_bytes) for r in read.collect()) == [
+        (-2, "response", 0, 1), (0, "response", 0, 0), (0, "response", 0, 1500), (0, "revisit", 3, 1500), (3, "response", 0, 1500)]
+    needed = {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"}
+    for row in index.collect():
+        with open(row.file, "rb") as file:
+            file.seek(row.offset)
+            head = gzip.decompress(file.read(row.length)).partition(b"\r\n\r\n")[0].decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in head[1:])
+        assert head[0] == "WARC/1.1" and needed <= set(fields)
+        datetime.strptime(fields["WARC-Date"], "%Y-%m-%dT%H:%M:%SZ")
+
+
 def test_shortest_path_matches_unigram_encoder(tmp_path):
     proto = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
     from sentencepiece import SentencePieceProcessor
@@ -46,6 +66,29 @@ def test_shortest_path_matches_unigram_encoder(tmp_path):
         assert mine.decode(mine.encode(text)) == text
 
 
+def test_merge_model_gives_the_ids_of_its_library():
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
+    theirs, mine = SentencePieceProcessor(model_file=path), PieceTransducer(path)
+    rng = random.Random(3)
+    parts = ["   ", "\t", "\n", "é", "the", "ing", "zz", "山", "😀", "▁", "Qu", "123", "//", "\x00", "<s>", "<0x41>", "http://", "ation"]
+    for _ in range(1500):
+        text = "".join(rng.choices(parts, k=rng.randrange(12)))
+        assert mine.encode(text).tolist() == theirs.encode(text), text
+
+
+def test_models_that_change_texts_are_refused(tmp_path):
+    from sentencepiece import sentencepiece_model_pb2 as proto
+
+    model = proto.ModelProto()
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = 2, True
+    model.normalizer_spec.precompiled_charsmap = b"rules"
+    (tmp_path / "other.model").write_bytes(model.SerializeToString())
+    with pytest.raises(ValueError):
+        PieceTransducer(str(tmp_path / "other.model"))
+
+
 def test_piece_rows(spark):
     docs = spark.createDataFrame([(1, "Hello  wörld\n世 \U0001f600", 1), (2, None, 1), (2, "", 1)], "doc_id long, text string, ids int")
     got = encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], MODEL)).collect()
@@ -60,7 +103,7 @@ def test_languages_are_told_apart(spark):
     model = fit_language_model(docs.filter("doc_id < 80"))
     got = predict_languages(docs.filter("doc_id >= 80"), model).collect()
     assert np.mean([r.lang_pred == r.lang for r in got]) > 0.95 and all(0 <= r.score <= 1 for r in got)
-    assert model.predict([None, "", "12 !?"]) == [("und", 0.0)] * 3
+    assert model.predict([None, "", "12 !?", "½ ² Ⅷ"]) == [("und", 0.0)] * 4
 
 
 def test_licences_and_fingerprints(spark):
@@ -80,7 +123,7 @@ def test_licences_and_fingerprints(spark):
 
     rows = plain + [(200, plain[0][1], "x"), (201, None, "x"), (202, "", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, family string")
-    prints = fingerprints(docs, build_lexicon(docs, lowest=0.0, highest=1.0), ["doc_id"])
+    prints = with_fingerprint(docs, build_lexicon(docs, lowest=0.0, highest=1.0))
     found = {r.doc_id: r.fingerprint for r in prints.collect()}
     assert len(found) == 63 and found[200] == found[0] != found[1] and found[201] == found[202]
     pair = spark.createDataFrame([(found[0], found[1])], "a string, b string")
