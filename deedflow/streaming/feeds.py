@@ -1,11 +1,15 @@
-"""Streaming jobs: feed counts per day, the cleaned table, market statistics and request scoring."""
+"""Streaming jobs: feed counts per day, the cleaned table, market statistics, request scoring and model drift."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.operators import merge
+from deedflow.operators import merge, stats
+from deedflow.operators.cleaning import date_parts, log1p_column
+from deedflow.operators.trees import with_vector
 from deedflow.plans import cleaning as clean_job
 from deedflow.plans import market, requests
 from deedflow.plans.changefeed import export_snapshot, utc_date
@@ -160,6 +164,15 @@ def stream_market_stats_from_updates(spark: SparkSession, data_dir: str, out_dir
     return latest_version(spark, stats_path).select(*market.MARKET_KEYS, "area_mean_price", "transactions")
 
 
+def kept_model(spark: SparkSession, data_dir: str, root: str) -> requests.ValuationModel:
+    """The valuation model saved in a job's folder; trained and saved first where there is none."""
+    model = requests.ValuationModel.load(spark, f"{root}/model")
+    if model is None:
+        requests.valuation_model(spark, data_dir).save(f"{root}/model")
+        model = requests.ValuationModel.load(spark, f"{root}/model")
+    return model
+
+
 def stream_score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score valuation requests as they arrive with a bagged model trained beforehand.
 
@@ -169,10 +182,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str, out_dir: str | Non
     Parquet sink whose commit log makes every estimate land exactly once.
     """
     root = job_dir(spark, "request_scores", data_dir, out_dir)
-    model = requests.ValuationModel.load(spark, f"{root}/model")
-    if model is None:
-        requests.valuation_model(spark, data_dir).save(f"{root}/model")
-        model = requests.ValuationModel.load(spark, f"{root}/model")
+    model = kept_model(spark, data_dir, root)
     incoming = stream_source(spark, data_dir, "valuation_requests").dropDuplicates(["request_id"])
     scored = model.score(requests.clean_requests(incoming))
     _run(scored.writeStream.format("parquet").option("path", f"{root}/estimates")
@@ -180,6 +190,80 @@ def stream_score_requests(spark: SparkSession, data_dir: str, out_dir: str | Non
     return spark.read.parquet(f"{root}/estimates")
 
 
+@dataclass(frozen=True)
+class PriceRules:
+    """What the export says about deals to be priced: the log decision and the trim bounds."""
+
+    log_applied: bool
+    lower: float | None
+    upper: float | None
+
+    @classmethod
+    def kept(cls, spark: SparkSession, data_dir: str, path: str) -> PriceRules:
+        """The rules saved at ``path``, taken from the export where there are none yet."""
+        if not ChangeLogTable(spark, path).exists(path):
+            decision = clean_job.worth_decision(clean_job.normalise(tables.read_export(spark, data_dir)))
+            bounds = market.dataset_bounds(spark, data_dir)
+            spark.createDataFrame([(decision.log_applied, bounds.lower, bounds.upper)], "log_applied boolean, lower double, upper double") \
+                .coalesce(1).write.mode("append").parquet(path)
+        return cls(*spark.read.parquet(path).first())
+
+
+def price_errors(winners: DataFrame, model: requests.ValuationModel, rules: PriceRules) -> DataFrame:
+    """``transaction_id``, ``changed_at``, ``update_id`` and ``error`` (estimate minus price per square metre).
+
+    Every message has a row. ``error`` is NULL for deletions and for deals that the model is not
+    meant for, so that such a message takes back what an older one had said.
+    """
+    rows = date_parts(clean_job.normalise(winners), "instance_date", "sale")
+    if rules.log_applied:
+        rows = rows.withColumn("actual_worth", log1p_column("actual_worth"))
+    rows = rows.withColumn("_price", market.price_expr())
+    scored = model.trees(with_vector(model.features.transform(rows)), "_estimate")
+    meant = (F.col("op") == "upsert") & F.col("sale_year").isNotNull() & (F.col("is_residential") == 1) & (
+        F.col("procedure_area") > 0) & F.col("_price").between(F.lit(rules.lower), F.lit(rules.upper))
+    return scored.select("transaction_id", "changed_at", "update_id", F.when(meant, F.col("_estimate") - F.col("_price")).alias("error"))
+
+
+def error_by_month(errors: DataFrame) -> DataFrame:
+    """Monthly accuracy over the newest message of each transaction, by the month of that message."""
+    newest = errors.groupBy("transaction_id").agg(
+        F.max_by(F.struct("changed_at", "error"), merge.version_key()).alias("v")).where("v.error IS NOT NULL")
+    priced = newest.select(F.trunc(utc_date(F.col("v.changed_at")), "month").alias("change_month"), F.col("v.error").alias("error"))
+    priced = priced.withColumn("size", F.abs("error"))
+    means = priced.groupBy("change_month").agg(
+        F.count(F.lit(1)).alias("transactions"), F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
+        F.avg("size").alias("mae"), F.avg("error").alias("bias"))
+    nine_tenths = stats.exact_percentiles(priced, "size", [0.9], ["change_month"]).select("change_month", F.col("q0").alias("p90_error"))
+    return stats.join_groups(means, nine_tenths, ["change_month"])
+
+
+def stream_model_error_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Watch the valuation model for drift: its error on new registrations, by month of the change feed.
+
+    The model and the rules are taken from the export before the stream starts and kept in the
+    job's folder. Each micro-batch writes the errors of its newest messages as one partition, which
+    a replay replaces. Reading keeps the newest message of each transaction, so late, repeated and
+    reordered messages end in the same result, and a correction or deletion takes back an error.
+    """
+    root = job_dir(spark, "model_error_by_month", data_dir, out_dir)
+    model, rules = kept_model(spark, data_dir, root), PriceRules.kept(spark, data_dir, f"{root}/rules")
+    path = f"{root}/errors"
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        known = tables.read_export(spark, data_dir).select("transaction_id")
+        fresh = merge.latest_messages(batch, "transaction_id", EXPORT_NAMES).join(known, "transaction_id", "left_anti")
+        _append_version(path)(price_errors(fresh, model, rules), batch_id)
+
+    feed = stream_source(spark, data_dir, "transaction_updates")
+    _run(feed.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{root}/_progress"))
+    errors = spark.read.schema(ERRORS).parquet(path) if ChangeLogTable(spark, path).exists(path) else spark.createDataFrame([], ERRORS)
+    return error_by_month(errors)
+
+
+ERRORS = "transaction_id string, changed_at timestamp, update_id long, error double"
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB): the streamed results equal the batch queries applied to the
 # merged snapshot of the export and the whole feed.

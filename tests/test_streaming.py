@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from deedflow.operators import merge
@@ -113,3 +114,47 @@ def test_request_scoring_stream_scores_each_request_once(spark, monkeypatch):
     batch = {r["request_id"]: r["price_per_sqm_estimate"]
              for r in requests.score_requests(requests.clean_valuation_requests(spark, root), spark, root).collect()}
     assert {r["request_id"]: r["price_per_sqm_estimate"] for r in streamed} == batch
+
+
+def test_model_error_stream_ends_equal_to_batch(spark, monkeypatch):
+    from deedflow.plans import market, requests
+
+    root, parts = _staged_dataset(spark)
+    out = tempfile.mkdtemp(prefix="run-out-")
+    _write_part(parts, root, 2)
+    feeds.stream_model_error_by_month(spark, root, out)
+    # The rest arrives out of order and partly twice; another model must not be trained.
+    for k in (0, 2, 1):
+        _write_part(parts, root, k)
+    with monkeypatch.context() as patched:
+        patched.setattr(requests, "valuation_model", None)
+        got = {r.change_month: r for r in feeds.stream_model_error_by_month(spark, root, out).collect()}
+        again = {r.change_month: r for r in feeds.stream_model_error_by_month(spark, root, out).collect()}
+
+    # The same by cleaning the new registrations of the final snapshot in one go.
+    updates = tables.read_updates(spark, root)
+    winners = merge.latest_messages(updates, "transaction_id", EXPORT_NAMES).where("op = 'upsert'").join(
+        tables.read_export(spark, root), "transaction_id", "left_anti")
+    bounds = market.dataset_bounds(spark, root)
+    priced = market.apply_trim(market.priced_residential(cleaning.finish(cleaning.normalise(winners), True)), bounds)
+    model = requests.ValuationModel.load(spark, f"{out}/model")
+    scored = model.score(priced.withColumn("request_id", F.col("transaction_id")))
+    rows = priced.select("transaction_id", "label").join(scored.withColumnRenamed("request_id", "transaction_id"), "transaction_id").join(
+        winners.select("transaction_id", "changed_at"), "transaction_id").select(
+        F.date_format("changed_at", "yyyy-MM").alias("month"), (F.col("price_per_sqm_estimate") - F.col("label")).alias("error")).collect()
+    assert sorted({r.month for r in rows}) == sorted(f"{m:%Y-%m}" for m in got)
+    for month, r in got.items():
+        errors = [x.error for x in rows if x.month == f"{month:%Y-%m}"]
+        sizes = sorted(map(abs, errors))
+        expected = (len(errors), (sum(e * e for e in errors) / len(errors)) ** 0.5, sum(sizes) / len(sizes), sum(errors) / len(errors),
+                    sizes[-(-9 * len(sizes) // 10) - 1])
+        assert r[1:] == pytest.approx(expected, rel=1e-9) and again[month][1:] == pytest.approx(expected, rel=1e-9)
+
+
+def test_deletion_takes_back_an_error(spark):
+    rows = [("a", "2024-01-31 23:59:59", 1, 10.0), ("a", "2024-02-01 00:00:00", 2, None), ("b", "2024-02-01 00:00:00", 3, 4.0),
+            ("b", "2024-02-01 00:00:00", 4, -8.0), ("b", "2024-01-05 00:00:00", 9, 1.0), ("c", "2024-02-29 00:00:00", 5, 2.0)]
+    errors = spark.createDataFrame(rows, "transaction_id string, at string, update_id long, error double").withColumn(
+        "changed_at", F.to_timestamp("at"))
+    (got,) = feeds.error_by_month(errors.union(errors)).collect()
+    assert (str(got.change_month), got.transactions, got.mae, got.bias, got.p90_error) == ("2024-02-01", 2, 5.0, -3.0, 8.0)
