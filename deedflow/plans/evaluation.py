@@ -44,16 +44,16 @@ _FRAME_VEC_MEMO: dict[str, DataFrame] = {}
 def vector_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model frame with an ML vector column, persisted for repeated fitting.
 
-    Adaptive execution may have coalesced a small frame into very few partitions; the
-    learners scan it many times, so it is spread (by row id) over at least as many
-    partitions as the cluster runs tasks at once, and never fewer than it had.
+    The learners choose their splits from a sample of rows per partition. Rows are therefore dealt
+    by transaction and sorted, over as many partitions as their number asks for, so that the
+    trees do not depend on the size of the cluster.
     """
     key = cleaned_path(spark, data_dir)
     if key not in _FRAME_VEC_MEMO:
-        frame = model_frame(spark, data_dir).frame
-        parts = max(spark.sparkContext.defaultParallelism, frame.rdd.getNumPartitions())
-        narrow = trees.with_vector(frame).select(*FOLD_COLUMNS, "fv")
-        _FRAME_VEC_MEMO[key] = narrow.repartition(parts, "row_id").persist()
+        built = model_frame(spark, data_dir)
+        narrow = trees.with_vector(built.frame).select(*FOLD_COLUMNS, "fv")
+        _FRAME_VEC_MEMO[key] = narrow.repartition(8 + built.kept_rows // 50_000, "transaction_id").sortWithinPartitions(
+            "transaction_id").persist()
     return _FRAME_VEC_MEMO[key]
 
 

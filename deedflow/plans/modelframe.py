@@ -12,6 +12,7 @@ import logging
 import math
 from dataclasses import dataclass
 
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from deedflow.operators import sampling, stats
 from deedflow.operators.features import (
     ENCODED_COLUMNS, ONE_HOT_COLUMNS, MarketFeatures, MarketFeaturesModel, category_index_table, collect_categories,
     one_hot_block)
+from deedflow.operators.trees import with_vector
 from deedflow.plans import market
 from deedflow.plans.cleaning import CLEANED_TRANSACTIONS_CTE, cleaned_path, cleaned_table
 
@@ -176,22 +178,23 @@ def feature_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaling_stats(rows: DataFrame, slot_names: list[str], features: str = "features",
                   label: str = "label") -> DataFrame:
-    """One aggregate pass: mean and population deviation per array slot and for the label."""
-    aggs = []
-    for i in range(len(slot_names)):
-        x = F.col(features)[i]
-        aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
-    aggs += [F.avg(label).alias("ml"), F.stddev_pop(label).alias("sl")]
-    one = rows.agg(*aggs)
-
-    def scale(c):
-        return F.when(F.col(c).isNull() | (F.col(c) == 0), F.lit(1.0)).otherwise(F.col(c))
-
-    entries = [F.struct(F.lit(n).alias("feature"), F.lit(i).alias("slot"), F.col(f"m{i}").alias("mean"),
-                        scale(f"s{i}").alias("scale")) for i, n in enumerate(slot_names)]
-    entries.append(F.struct(F.lit("label").alias("feature"), F.lit(None).cast("int").alias("slot"),
-                            F.col("ml").alias("mean"), scale("sl").alias("scale")))
-    return one.select(F.inline(F.array(*entries)))
+    """Mean and population deviation (1 where it is 0) per array slot and for the label, in one pass.
+
+    The slots are summed up as one vector, so the plan stays as it is however many there are.
+    """
+    found = with_vector(rows, features, "_slots").groupBy(F.lit(0)).agg(
+        Summarizer.metrics("mean", "variance", "count").summary(F.col("_slots")).alias("slots"),
+        F.avg(label).alias("mean"), F.stddev_pop(label).alias("deviation")).first()
+    schema = "feature string, slot int, mean double, scale double"
+    if found is None:
+        out = [(name, i, None, 1.0) for i, name in enumerate(slot_names)] + [("label", None, None, 1.0)]
+    else:
+        out = [("label", None, found["mean"], found["deviation"] or 1.0)]
+        means, variances, n = found["slots"]
+        # The summary divides by n - 1.
+        scales = [math.sqrt(v * (n - 1) / n) or 1.0 for v in variances.toArray().tolist()]
+        out += [(name, i, m, s) for i, (name, m, s) in enumerate(zip(slot_names, means.toArray().tolist(), scales))]
+    return rows.sparkSession.createDataFrame(out, schema)
 
 
 def sample_transactions(spark: SparkSession, data_dir: str, fraction: float = 0.05) -> DataFrame:

@@ -6,7 +6,11 @@ so no job pays for schema inference and every job sees the same column types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from deedflow.sources.schemas import SCHEMAS
@@ -63,6 +67,7 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 #: Marks NULL in the CSV files written here, so that it differs from empty text.
 CSV_NULL = "\\N"
+_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def csv_schema(spark: SparkSession, path: str, name: str) -> StructType:
@@ -72,33 +77,57 @@ def csv_schema(spark: SparkSession, path: str, name: str) -> StructType:
     return StructType([declared.get(c, StructField(c, StringType())) for c in header])
 
 
-def read_csv(spark: SparkSession, path: str, schema=None, null: str = "") -> DataFrame:
-    """Read headed CSV (a file or a folder of part files); white space is kept.
+def files_by_line_end(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The CSV files at ``path`` by how they end their lines, told from their header lines.
+
+    All files have the same header. Line breaks within values do not matter.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(F.col("_metadata.file_path").alias("file"), "value")
+    first = lines.first()
+    if first is None:
+        return {"\n": [path]}
+    header = first["value"].removesuffix("\r")
+    kinds = lines.groupBy("file").agg(F.bool_or(F.col("value") == header + "\r").alias("dos")).orderBy("file").collect()
+    found = {end: [row["file"] for row in kinds if row["dos"] == dos] for end, dos in (("\n", False), ("\r\n", True))}
+    return {end: [path] if len(files) == len(kinds) else files for end, files in found.items() if files}
+
+
+def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with ``change`` applied to its text columns."""
+    return df.select(*(change(df[f"`{f.name}`"]).alias(f.name) if isinstance(f.dataType, StringType) else df[f"`{f.name}`"]
+                       for f in df.schema.fields))
+
+
+def read_csv(spark: SparkSession, path: str, schema=None, null: str = "", **options) -> DataFrame:
+    """Read headed CSV (a file or a folder of part files) with either kind of line end; white space is kept.
 
-    With a schema the read is a single pass; without one Spark infers types, which
-    costs an extra scan and should be kept to exploration. ``null`` is the text that stands
-    for NULL: nothing in most exports, ``CSV_NULL`` in files from ``write_csv``.
+    With a schema the data are parsed once; without one Spark infers types, which costs an extra
+    pass and should be kept to exploration. ``null`` is the text that stands for NULL: nothing in
+    most exports, ``CSV_NULL`` in files from ``write_csv``. ``options`` go to Spark's reader.
     """
-    reader = spark.read.options(header=True, nullValue=null, emptyValue="", escape='"', multiLine=True, lineSep="\n",
-                                ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).csv(path)
+    parts = []
+    for end, files in files_by_line_end(spark, path).items():
+        reader = spark.read.options(nullValue=null, emptyValue="", multiLine=True, lineSep=end, **_CSV, **options)
+        parts.append((reader.schema(schema) if schema is not None else reader.option("inferSchema", True)).csv(files))
+    rows = reduce(DataFrame.unionByName, parts)
+    if null != CSV_NULL:
+        return rows
+    return _texts(rows, lambda c: F.when(c.startswith("\\\\"), F.substring(c, 2, 2**31 - 1)).otherwise(c))
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
     """Write headed CSV to ``path``; by default an existing path is an error, not replaced.
 
-    Text keeps its white space, and NULL is written as ``CSV_NULL``, so that
-    ``read_csv(..., null=CSV_NULL)`` gives the same rows back.
+    Text keeps its white space. NULL is written as ``CSV_NULL``, and text that starts with a
+    backslash gets another one in front, so that ``read_csv(..., null=CSV_NULL)`` gives the same
+    rows back.
 
     ``single_file`` funnels all rows through one task and is meant only for small
     hand-offs; the default writes one part per partition in parallel. Pass
     ``mode="overwrite"`` to replace earlier output deliberately.
     """
-    out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).options(header=True, nullValue=CSV_NULL, emptyValue='""', escape='"', lineSep="\n", ignoreLeadingWhiteSpace=False,
-                                 ignoreTrailingWhiteSpace=False).csv(path)
+    out = _texts(df.coalesce(1) if single_file else df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
+    out.write.mode(mode).options(nullValue=CSV_NULL, emptyValue='""', lineSep="\n", **_CSV).csv(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
