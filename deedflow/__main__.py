@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from deedflow.plans import changefeed, cleaning, evaluation, market, modelframe, network, profiling, requests
+from deedflow.plans import backtest, changefeed, cleaning, comparables, evaluation, market, modelframe, network, profiling, requests
 from deedflow.streaming import feeds
 
 JOBS = {
@@ -42,7 +42,8 @@ JOBS = {
         changefeed.new_registrations_by_month,
         requests.clean_valuation_requests, requests.request_unseen_categories, requests.score_valuation_requests,
         feeds.stream_update_counts_by_day, feeds.refresh_cleaned_transactions,
-        feeds.stream_market_stats_from_updates, feeds.stream_score_requests,
+        feeds.stream_market_stats_from_updates, feeds.stream_score_requests, feeds.stream_model_error_by_month,
+        comparables.comparable_sales, backtest.backtest_quarterly_retraining,
     ]
 }
 

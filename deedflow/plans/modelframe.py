@@ -182,7 +182,7 @@ def scaling_stats(rows: DataFrame, slot_names: list[str], features: str = "featu
 
     The slots are summed up as one vector, so the plan stays as it is however many there are.
     """
-    found = with_vector(rows, features, "_slots").groupBy(F.lit(0)).agg(
+    found = with_vector(rows, features, "_slots").groupBy(F.lit("all")).agg(
         Summarizer.metrics("mean", "variance", "count").summary(F.col("_slots")).alias("slots"),
         F.avg(label).alias("mean"), F.stddev_pop(label).alias("deviation")).first()
     schema = "feature string, slot int, mean double, scale double"
