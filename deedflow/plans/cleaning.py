@@ -155,8 +155,8 @@ def run_clean_job(spark: SparkSession, data_dir: str, out_path: str | None = Non
 def clean_csv(spark: SparkSession, source: str, target: str | None = None, null: str = "") -> DataFrame:
     """Clean an export held as headed CSV, write the cleaned table as CSV and read it back.
 
-    ``source`` is a file or a folder of part files, in which ``null`` stands for NULL. Values may
-    hold line breaks, so one task reads a whole file; hand large exports over in parts.
+    ``source`` is a file or a folder of part files, in which ``null`` stands for NULL. One task
+    reads a whole file if a value in it holds a line break; hand such exports over in parts.
     Without ``target`` the result goes to a new folder of this run; a caller's path must not exist yet.
     """
     target = target or workspace.work_path(spark, "clean_csv", uuid.uuid4().hex)

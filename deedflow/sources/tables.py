@@ -77,19 +77,25 @@ def csv_schema(spark: SparkSession, path: str, name: str) -> StructType:
     return StructType([declared.get(c, StructField(c, StringType())) for c in header])
 
 
-def files_by_line_end(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The CSV files at ``path`` by how they end their lines, told from their header lines.
+def files_by_layout(spark: SparkSession, path: str) -> dict[tuple[str, bool], list[str]]:
+    """The CSV files at ``path`` by how they end their lines and whether any value holds a line break.
 
-    All files have the same header. Line breaks within values do not matter.
+    The kind of line end is told from the header lines, which are the same in all files. A line on
+    which a value stays open has an odd number of quotes. Lines are counted up where they lie; one
+    row per file comes back.
     """
     lines = spark.read.text(path, lineSep="\n").select(F.col("_metadata.file_path").alias("file"), "value")
     first = lines.first()
     if first is None:
-        return {"\n": [path]}
+        return {("\n", False): [path]}
     header = first["value"].removesuffix("\r")
-    kinds = lines.groupBy("file").agg(F.bool_or(F.col("value") == header + "\r").alias("dos")).orderBy("file").collect()
-    found = {end: [row["file"] for row in kinds if row["dos"] == dos] for end, dos in (("\n", False), ("\r\n", True))}
-    return {end: [path] if len(files) == len(kinds) else files for end, files in found.items() if files}
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    kinds = lines.groupBy("file").agg(F.bool_or(F.col("value") == header + "\r").alias("dos"),
+                                      F.bool_or(quotes % 2 == 1).alias("breaks")).orderBy("file").collect()
+    found: dict[tuple[str, bool], list[str]] = {}
+    for row in kinds:
+        found.setdefault(("\r\n" if row["dos"] else "\n", row["breaks"]), []).append(row["file"])
+    return {layout: [path] if len(files) == len(kinds) else files for layout, files in found.items()}
 
 
 def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
@@ -98,16 +104,23 @@ def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
                        for f in df.schema.fields))
 
 
+def escaped_texts(df: DataFrame) -> DataFrame:
+    """``df`` with one more backslash before text that starts with one, so that ``CSV_NULL`` means NULL only."""
+    return _texts(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
+
+
 def read_csv(spark: SparkSession, path: str, schema=None, null: str = "", **options) -> DataFrame:
     """Read headed CSV (a file or a folder of part files) with either kind of line end; white space is kept.
 
     With a schema the data are parsed once; without one Spark infers types, which costs an extra
     pass and should be kept to exploration. ``null`` is the text that stands for NULL: nothing in
     most exports, ``CSV_NULL`` in files from ``write_csv``. ``options`` go to Spark's reader.
+
+    Several tasks share a large file, unless a value in it holds a line break.
     """
     parts = []
-    for end, files in files_by_line_end(spark, path).items():
-        reader = spark.read.options(nullValue=null, emptyValue="", multiLine=True, lineSep=end, **_CSV, **options)
+    for (end, breaks), files in files_by_layout(spark, path).items():
+        reader = spark.read.options(nullValue=null, emptyValue="", multiLine=breaks, lineSep=end, **_CSV, **options)
         parts.append((reader.schema(schema) if schema is not None else reader.option("inferSchema", True)).csv(files))
     rows = reduce(DataFrame.unionByName, parts)
     if null != CSV_NULL:
@@ -126,8 +139,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     hand-offs; the default writes one part per partition in parallel. Pass
     ``mode="overwrite"`` to replace earlier output deliberately.
     """
-    out = _texts(df.coalesce(1) if single_file else df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
-    out.write.mode(mode).options(nullValue=CSV_NULL, emptyValue='""', lineSep="\n", **_CSV).csv(path)
+    escaped_texts(df.coalesce(1) if single_file else df).write.mode(mode).options(nullValue=CSV_NULL, emptyValue='""', lineSep="\n", **_CSV).csv(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
