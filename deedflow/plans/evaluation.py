@@ -41,19 +41,22 @@ _OOF_MEMO: dict[tuple[str, str], DataFrame] = {}
 _FRAME_VEC_MEMO: dict[str, DataFrame] = {}
 
 
-def vector_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model frame with an ML vector column, persisted for repeated fitting.
+def dealt_rows(rows: DataFrame, number: int) -> DataFrame:
+    """``number`` training rows, dealt so that the trees do not depend on the size of the cluster.
 
     The learners choose their splits from a sample of rows per partition. Rows are therefore dealt
-    by transaction and sorted, over as many partitions as their number asks for, so that the
-    trees do not depend on the size of the cluster.
+    by transaction and sorted, over as many partitions as their number asks for.
     """
+    return rows.repartition(8 + number // 50_000, "transaction_id").sortWithinPartitions("transaction_id")
+
+
+def vector_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model frame with an ML vector column, persisted for repeated fitting."""
     key = cleaned_path(spark, data_dir)
     if key not in _FRAME_VEC_MEMO:
         built = model_frame(spark, data_dir)
         narrow = trees.with_vector(built.frame).select(*FOLD_COLUMNS, "fv")
-        _FRAME_VEC_MEMO[key] = narrow.repartition(8 + built.kept_rows // 50_000, "transaction_id").sortWithinPartitions(
-            "transaction_id").persist()
+        _FRAME_VEC_MEMO[key] = dealt_rows(narrow, built.kept_rows).persist()
     return _FRAME_VEC_MEMO[key]
 
 

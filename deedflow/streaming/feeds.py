@@ -173,16 +173,18 @@ def kept_model(spark: SparkSession, data_dir: str, root: str) -> requests.Valuat
     return model
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          model_dir: str | None = None) -> DataFrame:
     """Score valuation requests as they arrive with a bagged model trained beforehand.
 
-    The model is saved in the job's folder, so a restarted run prices as the first one did.
+    The model is saved in the job's folder, so a restarted run prices as the first one did, unless
+    ``model_dir`` names the folder of another saved model.
     Repeated deliveries are dropped by a stateful de-duplication on request_id, features
     come from stream-static joins with the fitted statistics, and estimates go to a
     Parquet sink whose commit log makes every estimate land exactly once.
     """
     root = job_dir(spark, "request_scores", data_dir, out_dir)
-    model = kept_model(spark, data_dir, root)
+    model = requests.saved_model(spark, model_dir) if model_dir else kept_model(spark, data_dir, root)
     incoming = stream_source(spark, data_dir, "valuation_requests").dropDuplicates(["request_id"])
     scored = model.score(requests.clean_requests(incoming))
     _run(scored.writeStream.format("parquet").option("path", f"{root}/estimates")
