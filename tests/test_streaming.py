@@ -112,7 +112,7 @@ def test_request_scoring_stream_scores_each_request_once(spark, monkeypatch):
     ids = [r["request_id"] for r in streamed]
     assert len(ids) == len(set(ids))
     batch = {r["request_id"]: r["price_per_sqm_estimate"]
-             for r in requests.score_requests(requests.clean_valuation_requests(spark, root), spark, root).collect()}
+             for r in requests.valuation_model(spark, root).score(requests.clean_valuation_requests(spark, root)).collect()}
     assert {r["request_id"]: r["price_per_sqm_estimate"] for r in streamed} == batch
 
 
