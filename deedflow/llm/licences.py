@@ -24,27 +24,48 @@ from deedflow.llm.words import words
 
 #: Names by which notices refer to each licence family.
 FAMILIES = {
+    "AGPL": ["GNU Affero General Public License, version 3", "GNU Affero General Public License", "AGPL v3"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 license"],
     "BSD": ["BSD 3-Clause License", "BSD license", "2-clause BSD license"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License"],
     "CC-BY": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 License"],
+    "CC-BY-NC-ND": ["CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 License"],
+    "CC-BY-NC-SA": ["CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License"],
+    "CC-BY-ND": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 License"],
     "CC-BY-SA": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 License"],
+    "CC0-1.0": ["CC0 1.0 Universal", "CC0 public domain dedication", "Creative Commons Zero license"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License", "EPL 2.0"],
     "GPL": ["GNU General Public License, version 3", "GNU General Public License", "GPL v3"],
+    "ISC": ["ISC License", "ISC license terms"],
     "LGPL": ["GNU Lesser General Public License, version 3", "LGPL v2.1"],
     "MIT": ["MIT License", "MIT license terms"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "MPL 2.0"],
+    "Unlicense": ["The Unlicense", "Unlicense"],
 }
 #: Names of licences that do not exist, to show the classifier what it does not know.
 UNLISTED = ["Foobar Public License", "Example Source License, version 1", "Acme Community License 2.0", "Internal Use License",
             "Sample Data License v2", "Company Proprietary License"]
-OPENINGS = ["Licensed under the", "Released under the", "Licensed under", "This work is licensed under the", "This file is available under",
+#: How notices begin; a name may also stand alone.
+OPENINGS = ["", "Licensed under the", "Released under the", "Licensed under", "This work is licensed under the", "This file is available under",
             "Distributed under the terms of the", "This program is free software under the", "Published under a"]
 #: SPDX identifiers of each family.
 TAGS = {
-    "Apache-2.0": ["Apache-2.0"], "BSD": ["BSD-3-Clause", "BSD-2-Clause"], "CC-BY": ["CC-BY-4.0"], "CC-BY-NC": ["CC-BY-NC-4.0"],
-    "CC-BY-SA": ["CC-BY-SA-4.0"], "GPL": ["GPL-3.0-only", "GPL-3.0-or-later", "GPL-2.0-only", "GPL-2.0-or-later"],
-    "LGPL": ["LGPL-3.0-only", "LGPL-3.0-or-later", "LGPL-2.1-only", "LGPL-2.1-or-later"], "MIT": ["MIT"], "MPL-2.0": ["MPL-2.0"],
+    "AGPL": ["AGPL-3.0-only", "AGPL-3.0-or-later"], "Apache-2.0": ["Apache-2.0"], "BSD": ["BSD-3-Clause", "BSD-2-Clause"],
+    "BSL-1.0": ["BSL-1.0"], "CC-BY": ["CC-BY-4.0"], "CC-BY-NC": ["CC-BY-NC-4.0"], "CC-BY-NC-ND": ["CC-BY-NC-ND-4.0"],
+    "CC-BY-NC-SA": ["CC-BY-NC-SA-4.0"], "CC-BY-ND": ["CC-BY-ND-4.0"], "CC-BY-SA": ["CC-BY-SA-4.0"], "CC0-1.0": ["CC0-1.0"],
+    "EPL-2.0": ["EPL-2.0", "EPL-1.0"], "GPL": ["GPL-3.0-only", "GPL-3.0-or-later", "GPL-2.0-only", "GPL-2.0-or-later"],
+    "ISC": ["ISC"], "LGPL": ["LGPL-3.0-only", "LGPL-3.0-or-later", "LGPL-2.1-only", "LGPL-2.1-or-later"], "MIT": ["MIT"],
+    "MPL-2.0": ["MPL-2.0"], "Unlicense": ["Unlicense"],
 }
+#: Everyday talk of licences, which is no notice.
+EVERYDAY = [
+    "The owner applied for a liquor license last spring.", "You need a driving license to rent a car.", "Her pilot license was renewed.",
+    "The city suspended his taxi license for a month.", "They picked up their marriage license at the town hall.",
+    "A fishing license costs ten dollars a year.", "The camera reads the license plate of every car.", "The board may revoke a medical license.",
+    "That film takes some artistic license with history.", "Enter your license key to start the program.", "License fees rose by four percent.",
+    "The company holds a broadcasting licence.", "Dog owners must buy a licence.", "The bank lost its licence to trade.",
+    "He was asked to show his license and registration.", "A new business license is due in March."]
 TEXTS = Path(__file__).with_name("licence_texts")
 NONE, UNKNOWN = "none", "unknown"
 #: Words in a stretch, and from the start of one to the next; a notice of 16 words is whole in one.
@@ -87,14 +108,14 @@ class LicenceClassifier:
     """The fitted regression, its hashing and the calibrated bound."""
 
     def __init__(self, ordinary: DataFrame, most: int = 3000, slots: int = 1 << 14):
-        """``ordinary`` has a column ``text``; up to ``most`` rows without licence words are used."""
+        """``ordinary`` has a column ``text``; ``most`` rows without licence words are used, chosen by their hash."""
         spark = ordinary.sparkSession
         self.labels = [NONE, UNKNOWN, *FAMILIES]
         named = [(UNKNOWN, n) for n in UNLISTED] + [(f, n) for f, names in FAMILIES.items() for n in names]
         plain = [" ".join(r["text"].split()[:STRETCH]) for r in ordinary.filter(
             ~F.lower("text").rlike("licen|public domain|copyright|permission|redistribut|warrant")).select(
-            F.substring("text", 1, 600).alias("text")).limit(most).collect()]
-        notices = [(f"{o} {n}.", f, (i + j) % 4 == 0) for (i, o), (j, (f, n)) in product(enumerate(OPENINGS), enumerate(named))]
+            F.substring("text", 1, 600).alias("text")).orderBy(F.xxhash64("text"), "text").limit(most).collect()]
+        notices = [(f"{o} {n}.".strip(), f, (i + j) % 4 == 0) for (i, o), (j, (f, n)) in product(enumerate(OPENINGS), enumerate(named))]
         notices += [(f"SPDX-License-Identifier: {t}", f, False) for f, tags in TAGS.items() for t in tags for _ in range(4)]
         amid = []
         for k, (notice, f, held) in enumerate(notices * 3 if plain else []):
@@ -103,7 +124,8 @@ class LicenceClassifier:
             amid.append((" ".join([*around[:at], notice, *around[at:]]), f, held))
         rows = [(t, self.labels.index(f), held, 10.0) for t, f, held in notices + amid]
         rows += [(t, self.labels.index(f), False, 3.0) for size in (12, STRETCH) for f, t in _passages(size)]
-        rows += [(t, 0, False, 1.0) for t in plain]
+        rows += [(t, 0, False, 1.0) for t in plain] + [(t, 0, False, 10.0) for t in EVERYDAY]
+        rows += [(f"{plain[k * 17 % len(plain)]} {t}", 0, False, 10.0) for k, t in enumerate(EVERYDAY * 4) if plain]
         known = spark.createDataFrame(rows, "text string, label int, held boolean, weight double")
         self.hashing = HashingTF(numFeatures=slots, binary=True, inputCol="terms", outputCol="features")
         rows = self.hashing.transform(known.withColumn("terms", _with_pairs(_bare(F.col("text"))))).cache()
