@@ -66,6 +66,8 @@ EVERYDAY = [
     "That film takes some artistic license with history.", "Enter your license key to start the program.", "License fees rose by four percent.",
     "The company holds a broadcasting licence.", "Dog owners must buy a licence.", "The bank lost its licence to trade.",
     "He was asked to show his license and registration.", "A new business license is due in March."]
+#: Text with one of these may be a notice and is not learned as ordinary.
+MENTIONS = "licen|public domain|unencumbered|copyright|permission|redistribut|warrant|cc0|cc.by|creative commons|gpl|\\bmpl\\b|\\bepl\\b"
 TEXTS = Path(__file__).with_name("licence_texts")
 NONE, UNKNOWN = "none", "unknown"
 #: Words in a stretch, and from the start of one to the next; a notice of 16 words is whole in one.
@@ -113,7 +115,7 @@ class LicenceClassifier:
         self.labels = [NONE, UNKNOWN, *FAMILIES]
         named = [(UNKNOWN, n) for n in UNLISTED] + [(f, n) for f, names in FAMILIES.items() for n in names]
         plain = [" ".join(r["text"].split()[:STRETCH]) for r in ordinary.filter(
-            ~F.lower("text").rlike("licen|public domain|copyright|permission|redistribut|warrant")).select(
+            ~F.lower("text").rlike(MENTIONS)).select(
             F.substring("text", 1, 600).alias("text")).orderBy(F.xxhash64("text"), "text").limit(most).collect()]
         notices = [(f"{o} {n}.".strip(), f, (i + j) % 4 == 0) for (i, o), (j, (f, n)) in product(enumerate(OPENINGS), enumerate(named))]
         notices += [(f"SPDX-License-Identifier: {t}", f, False) for f, tags in TAGS.items() for t in tags for _ in range(4)]
@@ -122,6 +124,8 @@ class LicenceClassifier:
             around = (plain[k * 7 % len(plain)] + " " + plain[k * 11 % len(plain)]).split()[:STRETCH - len(notice.split())]
             at = k * 13 % (len(around) + 1)
             amid.append((" ".join([*around[:at], notice, *around[at:]]), f, held))
+        # Everyday sentences stand beside notices too, so that their words alone say nothing against one.
+        amid += [(f"{EVERYDAY[k % len(EVERYDAY)]} {notice}", f, held) for k, (notice, f, held) in enumerate(notices * 2)]
         rows = [(t, self.labels.index(f), held, 10.0) for t, f, held in notices + amid]
         rows += [(t, self.labels.index(f), False, 3.0) for size in (12, STRETCH) for f, t in _passages(size)]
         rows += [(t, 0, False, 1.0) for t in plain] + [(t, 0, False, 10.0) for t in EVERYDAY]
