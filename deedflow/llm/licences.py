@@ -141,7 +141,7 @@ class LicenceClassifier:
 
     def _scored(self, rows: DataFrame) -> DataFrame:
         p = vector_to_array("probability")
-        return self.model.transform(rows).withColumn("p", F.array_max(p)).withColumn("best", F.col("prediction").cast("int"))
+        return self.model.transform(rows).withColumn("p", F.array_max(p)).withColumn("p_notice", 1 - p[0]).withColumn("best", F.col("prediction").cast("int"))
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """``rows`` (with ``text``) that hold a licence notice, with ``family``, ``probability`` and ``template_share``."""
@@ -165,9 +165,9 @@ class LicenceClassifier:
         share = F.greatest(F.coalesce(named, F.lit(0.0)), F.coalesce(copied, F.lit(0.0)), tagged)
         checked = scored.withColumn("guess", guess).withColumn("template_share", share)
         family = F.when((F.col("guess") != UNKNOWN) & (F.col("p") >= self.bound) & (F.col("template_share") >= 0.8), F.col("guess")).otherwise(UNKNOWN)
-        # A notice of no known family must at least speak of a licence.
+        # A notice of no known family must speak of a licence and surely be a notice.
         notices = checked.withColumn("family", family).filter(
-            (F.col("family") != UNKNOWN) | F.exists("terms", lambda t: t.rlike("licen[sc]e")))
+            (F.col("family") != UNKNOWN) | (F.col("p_notice") >= self.bound) & F.exists("terms", lambda t: t.rlike("licen[sc]e")))
         found = notices.groupBy("nr").agg(F.first("row").alias("row"), F.collect_list(F.struct("family", "p", "template_share", "at")).alias("found"))
         # The cut end of a notice that the neighbouring stretch holds in full is no notice of its own.
         whole = F.filter("found", lambda x: (x["family"] != UNKNOWN) | ~F.exists(
