@@ -13,7 +13,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from deedflow.plans import backtest, changefeed, cleaning, comparables, evaluation, market, modelframe, network, profiling, requests
+from deedflow.plans import (
+    backtest, changefeed, cleaning, comparables, evaluation, explanations, hedonic, market, modelframe, network, profiling,
+    requests, retraining, stacking)
 from deedflow.streaming import feeds
 
 JOBS = {
@@ -37,6 +39,8 @@ JOBS = {
         evaluation.cv_single_tree, evaluation.cv_bagging, evaluation.cv_boosting, evaluation.cv_boosting_light,
         evaluation.cv_fold_metrics, evaluation.out_of_fold_predictions, evaluation.oof_error_by_quarter,
         evaluation.boosting_training_curve, evaluation.cv_tree_without_leakage, evaluation.evaluate_models,
+        hedonic.hedonic_price_index, explanations.explain_valuation_requests, retraining.retrain_and_promote,
+        stacking.stack_valuation_models,
         network.train_mlp, network.mlp_holdout_metrics, network.mlp_test_predictions,
         changefeed.apply_transaction_updates, changefeed.merge_outcomes, changefeed.update_conflicts,
         changefeed.new_registrations_by_month,
