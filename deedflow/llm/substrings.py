@@ -36,6 +36,8 @@ from deedflow.sources.workspace import store
 
 THRESHOLD = 50
 DIGIT = 24
+#: Bytes of text whose intermediate hashes are held at a time.
+STRETCH = 1 << 17
 RESULTS = ("kept", "n_bytes", "n_removed", "n_spans")
 _ODD = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
@@ -170,17 +172,19 @@ class _Rule:
         reach = self.threshold
         for at in range(0, len(data) - reach + 1, self.section):
             text = data[at:at + self.section + reach - 1]
-            windows = gram_hashes(text, reach)
-            starts = np.arange(at, at + len(windows))
-            doc = np.searchsorted(ends, starts, side="right")
-            digits = gram_hashes(text, self.digit)
-            chosen = _leftmost_least(digits, reach - self.digit + 1)
-            inside = starts + reach <= ends[doc]
-            chosen = np.where(inside, chosen, -1)
+            windows, digits = gram_hashes(text, reach), gram_hashes(text, self.digit)
+            chosen = np.empty(len(windows), np.int32)
+            for a in range(0, len(windows), STRETCH):
+                starts = np.arange(at + a, at + min(a + STRETCH, len(windows)))
+                inside = starts + reach <= ends[np.searchsorted(ends, starts, side="right")]
+                least = _leftmost_least(digits[a:a + len(starts) + reach - self.digit], reach - self.digit + 1)
+                chosen[a:a + STRETCH] = np.where(inside, a + least, -1)
             first = _starts(chosen)
             last = np.append(first[1:], len(chosen)) - 1
             real = chosen[first] >= 0
-            yield _Runs(at, windows, first[real], last[real], digits[chosen[first[real]]], ids[doc[first[real]]], self.buckets)
+            first, last = first[real], last[real]
+            doc = np.searchsorted(ends, at + first, side="right")
+            yield _Runs(at, windows, first, last, digits[chosen[first]], ids[doc], self.buckets)
 
     def send_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -292,9 +296,14 @@ class _Entries:
 
 def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """A 64-bit hash of each run of ``size`` bytes, built from hashes of runs half as long."""
+    out = np.empty(max(len(data) - size + 1, 0), np.uint64)
+    for a in range(0, len(out), STRETCH):
+        out[a:a + STRETCH] = _stretch_hashes(data[a:a + STRETCH + size - 1], size)
+    return out
+
+
+def _stretch_hashes(data: np.ndarray, size: int) -> np.ndarray:
     count = len(data) - size + 1
-    if count <= 0:
-        return np.empty(0, np.uint64)
     table = _mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * np.uint64(_ODD[0]))
     hashes, span = table[data], 1
     while span * 2 <= size:

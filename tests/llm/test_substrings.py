@@ -1,11 +1,12 @@
 """Removal of repeated passages against a byte-by-byte version."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
-from deedflow.llm.substrings import _Runs, remove_repeats
+from deedflow.llm.substrings import _Rule, _Runs, remove_repeats
 
 
 def expected(rows, threshold):
@@ -73,3 +74,14 @@ def test_many_texts_around_one_passage_stay_apart():
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeats(docs).collect() == []
+
+
+def test_a_section_needs_little_more_memory_than_its_hashes():
+    data = np.random.default_rng(1).integers(97, 105, 4 << 20).astype(np.uint8)
+    tracemalloc.start()
+    try:
+        for _ in _Rule("doc_id", 50, 12).sections(data, np.array([len(data)]), np.array([1])):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 35 * len(data)
+    finally:
+        tracemalloc.stop()
