@@ -60,3 +60,24 @@ def test_rows_equal_treats_nulls_as_equal(spark):
     got = [r[0] for r in both.select(merge.rows_equal(["a", "b"])).collect()]
     assert got == [True, False]
     assert l.count() == 2
+
+
+def test_digests_are_equal_where_rows_are(spark):
+    rows = spark.createDataFrame(
+        [("a", None, 0.0), ("a", None, -0.0), (None, "a", 0.0), ("a", "", 0.0), ("a", None, None), ("a", None, float("nan"))],
+        "x string, y string, v double")
+    found = [r["_digest"] for r in merge.with_digest(rows, rows.columns).collect()]
+    assert found[0] == found[1] and len(set(found)) == 5
+
+
+def _moved(df):
+    """The lines of the plan that gather or move rows."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "\n".join(line for line in plan.splitlines() if "Aggregate" in line or "Exchange" in line or "Join" in line)
+
+
+def test_outcomes_are_told_without_moving_whole_rows(spark):
+    from deedflow.plans import changefeed
+    from tests.conftest import sf_dir
+
+    assert "building_name_en" not in _moved(changefeed.merge_outcomes(spark, sf_dir("sf0.001")))
