@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from deedflow.functions import dates, text
 from deedflow.operators import cleaning as C
+from deedflow.operators import merge
 from deedflow.operators import profiling as P
 from deedflow.plans import cleaning as clean_job
 from deedflow.plans import market
@@ -84,11 +85,11 @@ def raw_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry numbers on two or more rows, with copies and distinct versions.
 
-    Rows first collapse to distinct full rows (map-side combined), so the second
-    aggregation sees one row per version.
+    Rows first collapse to distinct versions, told apart by a digest of the full row, so no task
+    holds or moves the 46 columns and the second aggregation sees one row per version.
     """
     raw = tables.read_export(spark, data_dir)
-    versions = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_c"))
+    versions = merge.with_digest(raw, raw.columns).groupBy("transaction_id", "_digest").agg(F.count(F.lit(1)).alias("_c"))
     return (
         versions.groupBy("transaction_id")
         .agg(F.sum("_c").alias("copies"), F.count(F.lit(1)).alias("versions"))

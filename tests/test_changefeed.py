@@ -81,3 +81,10 @@ def test_outcomes_are_told_without_moving_whole_rows(spark):
     from tests.conftest import sf_dir
 
     assert "building_name_en" not in _moved(changefeed.merge_outcomes(spark, sf_dir("sf0.001")))
+
+
+def test_copies_are_counted_without_moving_whole_rows(spark):
+    from deedflow.plans import profiling
+    from tests.conftest import sf_dir
+
+    assert "building_name_en" not in _moved(profiling.duplicate_transactions(spark, sf_dir("sf0.001")))
