@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from deedflow.operators import merge
+from deedflow.sources.schemas import SCHEMAS
 
 T0 = dt.datetime(2024, 5, 1, 10, 0, 0)
 
@@ -70,21 +71,25 @@ def test_digests_are_equal_where_rows_are(spark):
     assert found[0] == found[1] and len(set(found)) == 5
 
 
+def _empty_tables(spark, folder):
+    for name in ("land_transactions", "transaction_updates"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def _moved(df):
     """The lines of the plan that gather or move rows."""
     plan = df._jdf.queryExecution().executedPlan().toString()
     return "\n".join(line for line in plan.splitlines() if "Aggregate" in line or "Exchange" in line or "Join" in line)
 
 
-def test_outcomes_are_told_without_moving_whole_rows(spark):
+def test_outcomes_are_told_without_moving_whole_rows(spark, tmp_path):
     from deedflow.plans import changefeed
-    from tests.conftest import sf_dir
 
-    assert "building_name_en" not in _moved(changefeed.merge_outcomes(spark, sf_dir("sf0.001")))
+    assert "building_name_en" not in _moved(changefeed.merge_outcomes(spark, _empty_tables(spark, tmp_path)))
 
 
-def test_copies_are_counted_without_moving_whole_rows(spark):
+def test_copies_are_counted_without_moving_whole_rows(spark, tmp_path):
     from deedflow.plans import profiling
-    from tests.conftest import sf_dir
 
-    assert "building_name_en" not in _moved(profiling.duplicate_transactions(spark, sf_dir("sf0.001")))
+    assert "building_name_en" not in _moved(profiling.duplicate_transactions(spark, _empty_tables(spark, tmp_path)))
