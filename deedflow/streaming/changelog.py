@@ -60,11 +60,14 @@ class ChangeLogTable:
         versioned.write.option("partitionOverwriteMode", "dynamic").mode("overwrite") \
             .partitionBy("batch_id").parquet(self.changes_path)
 
-    def current(self, include_deleted: bool = False) -> DataFrame:
-        """Newest version of every key; deleted keys are dropped unless asked for."""
+    def current(self, include_deleted: bool = False, columns: list[str] | None = None) -> DataFrame:
+        """Newest version of every key; deleted keys are dropped unless asked for.
+
+        With ``columns`` (the key among them) no others are read, save those that tell versions apart.
+        """
         base = self.spark.read.parquet(self.base_path)
-        cols = base.columns
-        rows = base
+        cols = [*columns, *VERSION_COLUMNS] if columns else base.columns
+        rows = base.select(*cols)
         if self.exists(self.changes_path):
             rows = rows.unionByName(self.spark.read.parquet(self.changes_path).select(*cols))
         order = F.struct("_is_change", "_changed_at", "_update_id")

@@ -131,11 +131,15 @@ def current_cleaned(table: ChangeLogTable) -> DataFrame:
     return clean_job.finish(current, log_applied)
 
 
+#: What the market statistics need of the export; the other columns are not kept in their snapshot.
+PRICED_COLUMNS = ["transaction_id", "instance_date", "property_usage_en", "area_name_en", "procedure_area", "actual_worth"]
+
+
 def stream_market_stats_from_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Area-by-quarter mean price kept current as the feed streams over the export.
 
-    The raw snapshot is a change-log table; after each micro-batch the statistics are
-    recomputed from the current content (the trim bounds are global, so they must be)
+    The raw snapshot, cut to the columns the statistics need, is a change-log table; after
+    each micro-batch the statistics are recomputed from the current content (the trim bounds are global, so they must be)
     and appended as the statistics table's newest version.
     """
     root = job_dir(spark, "market_stats", data_dir, out_dir)
@@ -143,18 +147,19 @@ def stream_market_stats_from_updates(spark: SparkSession, data_dir: str, out_dir
     stats_path = f"{root}/area_quarter_mean_price"
 
     def publish(version: int) -> None:
-        raw = table.current().select(*EXPORT_NAMES).persist()
-        cleaned, _ = clean_job.clean_export(raw)
+        raw = table.current(columns=PRICED_COLUMNS).select(*PRICED_COLUMNS).persist()
+        others = [F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["land_transactions"] if f.name not in PRICED_COLUMNS]
+        cleaned, _ = clean_job.clean_export(raw.select("*", *others))
         priced = market.priced_residential(cleaned)
         kept = market.apply_trim(priced, market.exact_trim_bounds(priced))
         _append_version(stats_path)(market.market_mean(kept), version)
         raw.unpersist()
 
     if not table.has_base():
-        table.write_base(export_snapshot(spark, data_dir))
+        table.write_base(export_snapshot(spark, data_dir).select(*PRICED_COLUMNS))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        table.write_changes(merge.latest_messages(batch, "transaction_id", EXPORT_NAMES), batch_id)
+        table.write_changes(merge.latest_messages(batch, "transaction_id", PRICED_COLUMNS), batch_id)
         publish(batch_id)
 
     feed = stream_source(spark, data_dir, "transaction_updates")

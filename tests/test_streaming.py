@@ -76,6 +76,7 @@ def test_market_stats_stream_restarts_to_the_batch_result(spark):
     # Part 1 again: repeats and late arrivals must resolve like the batch merge.
     _write_part(parts, root, 1)
     streamed = feeds.stream_market_stats_from_updates(spark, root, out)
+    assert "building_name_en" not in spark.read.parquet(f"{out}/snapshot/base").columns  # only what the statistics need
     snapshot = merge.apply_updates(
         tables.read_export(spark, root).dropDuplicates(["transaction_id"]).select(*EXPORT_NAMES),
         tables.read_updates(spark, root), "transaction_id", EXPORT_NAMES)
