@@ -1,25 +1,19 @@
 """Backtest of quarterly retraining: each quarter is priced by a model that knows only earlier ones.
 
-Training windows grow by a quarter at a time. What their features need (sums per category and
-quarter) is gathered in one pass, and each window adds up the quarters before it. An area's
+Training windows grow by a quarter at a time, and the trees of all windows are grown together. An area's
 market price comes from the latest quarter before the deal in which the area had deals.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deedflow.operators import trees
-from deedflow.operators.features import (
-    ENCODED_COLUMNS, MARKET_KEYS, NUMERIC_FEATURES, ONE_HOT_COLUMNS, MarketFeaturesModel)
+from deedflow.operators.features import ENCODED_COLUMNS, MARKET_KEYS, NUMERIC_FEATURES, ONE_HOT_COLUMNS
+from deedflow.operators.growing import GrowingTrees
 from deedflow.plans import market
 from deedflow.sources.workspace import store
 
-#: Windows trained at once; it has no effect on the results.
-PARALLELISM = 6
 _RESULT = ("sale_year int, sale_quarter int, train_rows long, test_rows long, rmse double, mae double, bias double, "
            "naive_rmse double")
 
@@ -31,52 +25,6 @@ def earlier_area_means(rows: DataFrame, label: str = "label") -> DataFrame:
     return means.select(*[F.col(k).alias(f"_m_{k}") for k in MARKET_KEYS], before.alias("_area_mean_price"))
 
 
-class GrowingWindows:
-    """Features of labelled rows as a model trained just before a given quarter would see them."""
-
-    def __init__(self, rows: DataFrame, label: str = "label"):
-        quarter = (F.col("sale_year") * 4 + F.col("sale_quarter") - 1).alias("_quarter")
-        self.rows = store(rows.select("*", quarter), "backtest-rows")
-        self.market = store(earlier_area_means(self.rows, label), "earlier-area-means")
-        total = [F.sum(label).alias("total"), F.count(F.lit(1)).alias("n")]
-        self.encodings = {c: store(self.rows.where(F.col(c).isNotNull()).groupBy(c, "_quarter").agg(*total), f"sums-{c}")
-                          for c in ENCODED_COLUMNS}
-        self.quarters = [tuple(r) for r in self.rows.groupBy("_quarter").agg(*total).orderBy("_quarter").collect()]
-        # As many values as a feature row has slots, for each quarter.
-        values = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in ONE_HOT_COLUMNS]))
-        self.values = [tuple(r) for r in self.rows.select("_quarter", values.alias("v")).where("v.value IS NOT NULL").groupBy(
-            "v.column", "v.value", "_quarter").count().collect()]
-
-    def train_rows(self, quarter: int) -> int:
-        return sum(n for q, _, n in self.quarters if q < quarter)
-
-    def features(self, quarter: int) -> MarketFeaturesModel:
-        """The feature model fitted on all rows before ``quarter``."""
-        mean = sum(total for q, total, _ in self.quarters if q < quarter) / self.train_rows(quarter)
-        encodings = {c: sums.where(F.col("_quarter") < quarter).groupBy(F.col(c).alias(f"_e_{c}")).agg(
-            (F.sum("total") / F.sum("n")).alias(f"_{c}_encoded")) for c, sums in self.encodings.items()}
-        counts = {c: {} for c in ONE_HOT_COLUMNS}
-        for column, value, q, n in self.values:
-            if q < quarter:
-                counts[column][value] = counts[column].get(value, 0) + n
-        categories = {c: sorted(found, key=lambda v: (-found[v], v)) for c, found in counts.items()}
-        names = [*NUMERIC_FEATURES, "area_mean_price", *(f"{c}_encoded" for c in ENCODED_COLUMNS),
-                 *(f"{c}={v}" for c in ONE_HOT_COLUMNS for v in categories[c])]
-        return MarketFeaturesModel(mean, self.market, encodings, categories, slot_names=names)
-
-    def priced(self, quarter: int, members: int = 5, max_depth: int = 6) -> DataFrame:
-        """The rows of ``quarter`` with ``prediction`` and ``area_mean_price``."""
-        known = self.features(quarter)
-        frame = trees.with_vector(known.transform(self.rows.where(F.col("_quarter") <= quarter), keep_parts=True)).select(
-            "transaction_id", "label", "_quarter", "area_mean_price", "fv")
-        train = frame.where(F.col("_quarter") < quarter).persist()
-        try:
-            model = trees.fit_bagging(train, members, max_depth, 42, parallelism=1)
-        finally:
-            train.unpersist()
-        return model(frame.where(F.col("_quarter") == quarter))
-
-
 def backtest(rows: DataFrame) -> DataFrame:
     """Accuracy of five bagged trees for every quarter but the first, each trained on the quarters before it.
 
@@ -84,16 +32,23 @@ def backtest(rows: DataFrame) -> DataFrame:
     ``naive_rmse`` is the error of taking the area's last known mean price instead. Fewer than two
     quarters give no rows.
     """
-    windows = GrowingWindows(rows)
-
-    def one(quarter: int) -> tuple:
-        error, naive = F.col("prediction") - F.col("label"), F.col("area_mean_price") - F.col("label")
-        n, *found = windows.priced(quarter).agg(
-            F.count(F.lit(1)), F.sqrt(F.avg(error * error)), F.avg(F.abs(error)), F.avg(error), F.sqrt(F.avg(naive * naive))).first()
-        return quarter // 4, quarter % 4 + 1, windows.train_rows(quarter), n, *found
-
-    with ThreadPoolExecutor(max_workers=PARALLELISM) as pool:
-        return rows.sparkSession.createDataFrame(list(pool.map(one, [q for q, *_ in windows.quarters[1:]])), _RESULT)
+    known = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMERIC_FEATURES]
+    rows = store(rows.select("transaction_id", "label", *MARKET_KEYS, "master_project", *ONE_HOT_COLUMNS, *known), "backtest-rows")
+    means = store(earlier_area_means(rows), "earlier-area-means")
+    quarters = [tuple(r) for r in rows.select("sale_year", "sale_quarter").distinct().orderBy("sale_year", "sale_quarter").collect()]
+    number = F.array_position(F.lit([year * 4 + quarter for year, quarter in quarters] or [0]), F.col("sale_year") * 4 + F.col("sale_quarter"))
+    numbered = rows.join(means, [rows[k].eqNullSafe(means[f"_m_{k}"]) for k in MARKET_KEYS], "left").withColumn(
+        "quarter", (number - 1).cast("int"))
+    grown = GrowingTrees(numbered, NUMERIC_FEATURES, "_area_mean_price", ENCODED_COLUMNS, ONE_HOT_COLUMNS)
+    try:
+        found = []
+        if grown.trees:
+            error, naive = F.col("prediction") - F.col("label"), F.col("market") - F.col("label")
+            found = grown.priced().groupBy("quarter").agg(
+                F.count(F.lit(1)), F.sqrt(F.avg(error * error)), F.avg(F.abs(error)), F.avg(error), F.sqrt(F.avg(naive * naive))).collect()
+        return rows.sparkSession.createDataFrame([(*quarters[q], int(grown.before[q]), *rest) for q, *rest in found], _RESULT)
+    finally:
+        grown.release()
 
 
 def backtest_quarterly_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
